@@ -1,0 +1,33 @@
+"""The reports against their DuckDB reference SQL, on generated tables and on
+the table copy that holds nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerstar import jobs
+from ledgerstar.plans import reports_sql
+
+from .conftest import assert_same_rows, rows_of, sql_rows
+
+CASES = [
+    ("subcategory_profitability", reports_sql.SUBCATEGORY_PROFITABILITY, False),
+    ("top_subcategories_by_region", reports_sql.TOP_SUBCATEGORIES_BY_REGION, False),
+    ("monthly_revenue_growth", reports_sql.MONTHLY_REVENUE_GROWTH, True),
+    ("discount_band_impact", reports_sql.DISCOUNT_BAND_IMPACT, True),
+    ("top_customers", reports_sql.TOP_CUSTOMERS, True),
+    ("cumulative_revenue", reports_sql.CUMULATIVE_REVENUE, True),
+    ("repeat_rate_by_segment", reports_sql.REPEAT_RATE_BY_SEGMENT, False),
+    ("shipping_speed", reports_sql.SHIPPING_SPEED, False),
+    ("return_rate_by_category", reports_sql.RETURN_RATE_BY_CATEGORY, True),
+    ("losses_by_manager", reports_sql.LOSSES_BY_MANAGER, False),
+]
+
+
+@pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_report_matches_reference_sql(spark, request, which, name, sql, ordered):
+    folder = request.getfixturevalue(which)
+    actual = rows_of(getattr(jobs, name)(spark, folder))
+    expected = sql_rows(folder, sql)
+    assert_same_rows(actual, expected, ordered=ordered)
