@@ -109,7 +109,8 @@ def unit_price_outliers(order_lines: DataFrame, k: float = 1.5) -> DataFrame:
         F.first("frac").alias("frac"),
         F.max(F.when(F.col("at") == F.col("lo"), F.col("unit_price"))).alias("x_lo"),
         F.max(F.when(F.col("at") != F.col("lo"), F.col("unit_price"))).alias("x_hi"))
-    value = F.col("x_lo") + F.col("frac") * (F.coalesce("x_hi", "x_lo") - F.col("x_lo"))
+    value = (F.col("x_lo") * (1 - F.col("frac"))
+             + F.coalesce("x_hi", "x_lo") * F.col("frac"))
     quartiles = per_q.groupBy("product_id").agg(
         F.max(F.when(F.col("q") == "q1", value)).alias("q1"),
         F.max(F.when(F.col("q") == "q3", value)).alias("q3"))
