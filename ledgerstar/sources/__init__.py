@@ -1,11 +1,11 @@
 """Readers for the extract and its deliveries, and the typing of raw text."""
 
 from .csv import header_names, normalize_header, normalize_headers, read_flat_csv, write_flat_csv
-from .raw import coerce_types, ingest_raw_lines, parse_mixed_dates, reject_reason, type_raw_lines
+from .raw import coerce_types, complete_columns, ingest_raw_lines, parse_mixed_dates, reject_reason, type_raw_lines
 from .tables import read_table
 
 __all__ = [
-    "coerce_types", "header_names", "ingest_raw_lines", "normalize_header", "normalize_headers",
+    "coerce_types", "complete_columns", "header_names", "ingest_raw_lines", "normalize_header", "normalize_headers",
     "parse_mixed_dates", "read_flat_csv", "read_table", "reject_reason", "type_raw_lines",
     "write_flat_csv",
 ]
