@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import delivery, history, load, quality, star, storage
-from .plans import approx, baskets, catalog, concentration, customers, models, reports, sales
+from .plans import (approx, baskets, catalog, concentration, customers, identity, models, reports,
+                    sales)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
 from .session import fresh_store_path, store_root
@@ -127,6 +128,10 @@ def inter_order_gap(spark: SparkSession, folder: str) -> DataFrame:
     return concentration.inter_order_gap(_lines(spark, folder))
 
 
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.customer_identity_resolution(_lines(spark, folder))
+
+
 def customer_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_history_versions(_lines(spark, folder))
 
