@@ -316,6 +316,10 @@ def ship_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ship_date_anomalies(_lines(spark, folder))
 
 
+def region_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.region_drift(_lines(spark, folder))
+
+
 def returns_reference_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.returns_reference_check(_returns(spark, folder), _lines(spark, folder))
 

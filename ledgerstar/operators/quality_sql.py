@@ -1,6 +1,7 @@
 """DuckDB reference SQL for the normalisation and integrity jobs."""
 
 from ..functions.sqltext import CUSTOMER_CTE, HEADER_CTE, PRODUCT_CTE
+from ..functions.sqltext import exact_ratio_sql as ratio
 
 # The star as the checks see it: first-line dimensions, every input row as an item.
 _STAR = f"""{CUSTOMER_CTE},
@@ -122,3 +123,18 @@ SELECT COALESCE(l.region, m.region) AS region, CAST(COALESCE(l.lines, 0) AS BIGI
        m.manager
 FROM l FULL OUTER JOIN region_managers m ON l.region IS NOT DISTINCT FROM m.region
 """
+
+# Lines once per row_id; per state the region on most lines (ties: smallest
+# name), then every other region of the state with its lines and share.
+REGION_DRIFT = """
+WITH l AS (SELECT DISTINCT row_id, state, region FROM order_lines WHERE state IS NOT NULL),
+c AS (SELECT state, region, COUNT(*) AS lines FROM l GROUP BY state, region),
+u AS (SELECT state, region AS usual_region FROM (
+        SELECT state, region, row_number() OVER (PARTITION BY state ORDER BY lines DESC, region) AS k
+        FROM c WHERE region IS NOT NULL) WHERE k = 1),
+t AS (SELECT state, SUM(lines) AS state_lines FROM c GROUP BY state)
+SELECT c.state, u.usual_region, c.region, CAST(c.lines AS BIGINT) AS lines,
+       """ + ratio("c.lines", "t.state_lines", 2, percent=True, scale=0) + """ AS share_pct
+FROM c LEFT JOIN u ON c.state = u.state JOIN t ON c.state = t.state
+WHERE c.region IS DISTINCT FROM u.usual_region
+"""
