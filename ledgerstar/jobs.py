@@ -132,6 +132,10 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return identity.customer_identity_resolution(_lines(spark, folder))
 
 
+def product_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.product_identity_resolution(_lines(spark, folder))
+
+
 def customer_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_history_versions(_lines(spark, folder))
 

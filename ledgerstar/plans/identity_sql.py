@@ -21,3 +21,22 @@ lab AS (SELECT node AS customer_id, MIN(r) AS cluster_id FROM reach GROUP BY nod
 SELECT customer_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM lab
 """
+
+PRODUCT_IDENTITY_RESOLUTION = f"""
+WITH RECURSIVE {LINES_CTE},
+links AS (SELECT DISTINCT product_id,
+                 regexp_replace(lower(trim(product_name)), '\\s+', ' ', 'g') AS name_key,
+                 sub_category
+          FROM lines
+          WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+            AND sub_category IS NOT NULL),
+edges AS (SELECT DISTINCT a.product_id AS x, b.product_id AS y
+          FROM links a JOIN links b ON a.name_key = b.name_key AND a.sub_category = b.sub_category),
+reach(node, r) AS (
+    SELECT DISTINCT product_id, product_id FROM lines WHERE product_id IS NOT NULL
+    UNION
+    SELECT reach.node, edges.y FROM reach JOIN edges ON reach.r = edges.x),
+lab AS (SELECT node AS product_id, MIN(r) AS cluster_id FROM reach GROUP BY node)
+SELECT product_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM lab
+"""

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from ledgerstar.operators.components import connected_components
-from ledgerstar.plans.identity import customer_identity_resolution
+from ledgerstar.plans.identity import customer_identity_resolution, product_identity_resolution
 
 
 def _union_find(edges):
@@ -61,3 +61,16 @@ def test_identity_clusters_by_name_key_and_postal_code(spark):
     got = sorted(tuple(r) for r in customer_identity_resolution(lines).collect())
     assert got == [("C1", "C1", 3), ("C2", "C1", 3), ("C3", "C1", 3),
                    ("C4", "C4", 1), ("C5", "C5", 1)]
+
+
+def test_product_identity_links_names_within_a_sub_category(spark):
+    # Made-up catalogue lines: P2 is sold under two names, which joins P1 and P4.
+    rows = [(1, "P1", "Stapler  X", "Fasteners"), (2, "P2", " stapler x", "Fasteners"),
+            (3, "P3", "Stapler X", "Binders"), (4, "P2", "Desk Lamp", "Furnishings"),
+            (5, "P4", "desk lamp", "Furnishings"), (5, "P4", "desk lamp", "Furnishings"),
+            (6, "P5", None, "Furnishings"), (7, None, "Desk Lamp", "Furnishings")]
+    lines = spark.createDataFrame(
+        rows, "row_id bigint, product_id string, product_name string, sub_category string")
+    got = sorted(tuple(r) for r in product_identity_resolution(lines).collect())
+    assert got == [("P1", "P1", 3), ("P2", "P1", 3), ("P3", "P3", 1),
+                   ("P4", "P1", 3), ("P5", "P5", 1)]
