@@ -88,6 +88,10 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_rfm(_lines(spark, folder))
 
 
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_lifetime_value(_lines(spark, folder))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(_lines(spark, folder))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.bands import order_value_band
 from ..functions.numeric import exact_ratio, rounded
 from ..operators.star import extract_customers, extract_orders, order_totals
+from ..session import ensure_checkpoint_dir
 from .reports import customer_revenue
 
 
@@ -167,3 +168,49 @@ def segment_region_matrix(order_lines: DataFrame) -> DataFrame:
         "region", "segment", F.col("orders").cast("bigint"), rounded("revenue").alias("revenue"),
         exact_ratio(F.col("revenue"), region_total, 2, percent=True).alias("region_share_pct"),
         exact_ratio(F.col("revenue"), segment_total, 2, percent=True).alias("segment_share_pct"))
+
+
+def customer_lifetime_value(order_lines: DataFrame) -> DataFrame:
+    """Per customer: value to date and a cohort-based projection of next year.
+
+    Orders count when they have a customer and an order date. A customer's
+    cohort is the year of their first order. The yearly revenue rate is
+    revenue over the calendar years from the first to the last order. A
+    cohort's retention is the share of its (customer, year) pairs, in years
+    before the last year of data, whose customer orders again the next year;
+    the projection is the customer's yearly rate times their cohort's
+    retention (null when the cohort has no year to follow up).
+
+    Everything is reduced to one row per (customer, year) before any join,
+    so a customer holding a large share of the lines adds a handful of rows.
+    """
+    orders = order_totals(order_lines, ["customer_id", "order_date"]).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    ensure_checkpoint_dir(order_lines.sparkSession)
+    # Read by four branches below: stored once, so the lines are scanned once.
+    years = orders.groupBy("customer_id", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("value").alias("revenue"),
+        F.sum("profit").alias("profit")).checkpoint(eager=True)
+    per_customer = years.groupBy("customer_id").agg(
+        F.min("year").alias("cohort_year"), F.max("year").alias("last_year"),
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("active_years"))
+    last_year = years.agg(F.max("year")).first()[0]
+    following = years.select("customer_id", (F.col("year") - 1).alias("year"),
+                             F.lit(1).alias("again"))
+    followed = (years.where(F.col("year") < F.lit(last_year)).select("customer_id", "year")
+                .join(following, ["customer_id", "year"], "left")
+                .join(per_customer.select("customer_id", "cohort_year"), "customer_id"))
+    retention = followed.groupBy("cohort_year").agg(
+        F.count(F.lit(1)).alias("eligible"),
+        F.coalesce(F.sum("again"), F.lit(0)).alias("retained"))
+    span = F.col("last_year") - F.col("cohort_year") + 1
+    out = per_customer.join(retention, "cohort_year", "left")
+    return out.select(
+        "customer_id", F.col("cohort_year").cast("int"), F.col("orders").cast("bigint"),
+        rounded("revenue").alias("revenue"), rounded("profit").alias("profit"),
+        F.col("active_years").cast("bigint"),
+        exact_ratio(F.col("revenue"), span, 2).alias("annual_revenue"),
+        exact_ratio("retained", "eligible", 1, percent=True).alias("cohort_retention_pct"),
+        exact_ratio(F.col("revenue") * F.col("retained"), span * F.col("eligible"), 2)
+        .alias("projected_revenue"))

@@ -147,3 +147,28 @@ SELECT cu.segment, COUNT(*) AS customers_with_gap, SUM(pc.gaps) AS gaps,
        CAST(MAX(pc.mx) AS BIGINT) AS max_gap_days
 FROM pc JOIN cust cu ON pc.customer_id = cu.customer_id GROUP BY cu.segment
 """
+
+CUSTOMER_LIFETIME_VALUE = f"""
+WITH {_ORDERS},
+yr AS (SELECT customer_id, year(order_date) AS year, COUNT(*) AS orders, SUM(value) AS revenue,
+              SUM(profit) AS profit
+       FROM ord WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+cu AS (SELECT customer_id, MIN(year) AS cohort_year, MAX(year) AS last_year,
+              SUM(orders) AS orders, SUM(revenue) AS revenue, SUM(profit) AS profit,
+              COUNT(*) AS active_years
+       FROM yr GROUP BY customer_id),
+ret AS (SELECT cu.cohort_year, COUNT(*) AS eligible,
+               COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM yr n WHERE n.customer_id = y.customer_id
+                                              AND n.year = y.year + 1)) AS retained
+        FROM yr y JOIN cu ON y.customer_id = cu.customer_id
+        WHERE y.year < (SELECT MAX(year) FROM yr)
+        GROUP BY cu.cohort_year)
+SELECT cu.customer_id, CAST(cu.cohort_year AS INT) AS cohort_year,
+       CAST(cu.orders AS BIGINT) AS orders, {r('cu.revenue')} AS revenue,
+       {r('cu.profit')} AS profit, CAST(cu.active_years AS BIGINT) AS active_years,
+       {ratio('cu.revenue', '(cu.last_year - cu.cohort_year + 1)', 2)} AS annual_revenue,
+       {ratio('ret.retained', 'ret.eligible', 1, percent=True, scale=0)} AS cohort_retention_pct,
+       {ratio('cu.revenue * ret.retained', '(cu.last_year - cu.cohort_year + 1) * ret.eligible', 2)}
+           AS projected_revenue
+FROM cu LEFT JOIN ret ON cu.cohort_year = ret.cohort_year
+"""
