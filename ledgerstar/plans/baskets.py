@@ -3,7 +3,7 @@
 Sub-category affinity first reduces each order to its sorted set of
 sub-categories (bounded by the catalogue, not by the data) and counts orders
 per distinct set, so pairs are enumerated once per distinct basket rather
-than once per order. Product pairs join each order's distinct products with
+than once per order, and every count reads that one small table. Product pairs join each order's distinct products with
 themselves on the order id; orders above a size bound never list all their
 pairs, and are counted by bounds instead (see ``top_product_pairs``).
 """
@@ -31,15 +31,20 @@ def _pairs_of(sorted_set: str):
 def subcategory_affinity(order_lines: DataFrame) -> DataFrame:
     """For sub-category pairs bought in the same order: orders with both,
     support (share of all orders) and lift."""
-    pairs = order_lines.select("order_id", "product_id").distinct()
+    items = order_lines.select("order_id", "product_id").where(
+        F.col("order_id").isNotNull()).distinct()
     subcats = extract_products(order_lines).select("product_id", "sub_category")
-    per_order = (pairs.join(subcats, "product_id").where(F.col("sub_category").isNotNull())
-                 .select("order_id", "sub_category").distinct())
-    total_orders = pairs.select(F.count_distinct("order_id")).scalar()
-    singles = per_order.groupBy("sub_category").agg(F.count(F.lit(1)).alias("n"))
-    baskets = (per_order.groupBy("order_id")
+    # Every order, with the sorted set of its sub-categories (empty if none is
+    # known); the distinct sets are few, so they are stored once and the
+    # order count, the per-sub-category counts and the pairs all read them.
+    ensure_checkpoint_dir(order_lines.sparkSession)
+    baskets = (items.join(subcats, "product_id", "left").groupBy("order_id")
                .agg(F.array_sort(F.collect_set("sub_category")).alias("basket"))
-               .groupBy("basket").agg(F.count(F.lit(1)).alias("orders")))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("orders"))
+               .checkpoint(eager=True))
+    total_orders = baskets.agg(F.sum("orders")).first()[0] or 0
+    singles = (baskets.select(F.explode("basket").alias("sub_category"), "orders")
+               .groupBy("sub_category").agg(F.sum("orders").alias("n")))
     counted = (baskets.where(F.size("basket") >= 2)
                .select(F.explode(_pairs_of("basket")).alias("p"), "orders")
                .groupBy(F.col("p.a").alias("sub_category_a"), F.col("p.b").alias("sub_category_b"))
@@ -49,8 +54,9 @@ def subcategory_affinity(order_lines: DataFrame) -> DataFrame:
     joined = counted.join(na, "sub_category_a").join(nb, "sub_category_b")
     return joined.select(
         "sub_category_a", "sub_category_b", F.col("both").cast("bigint"),
-        exact_ratio(F.col("both"), total_orders, 2, percent=True).alias("support_pct"),
-        exact_ratio(F.col("both") * total_orders, F.col("na") * F.col("nb"), 2).alias("lift"))
+        exact_ratio(F.col("both"), F.lit(total_orders), 2, percent=True).alias("support_pct"),
+        exact_ratio(F.col("both") * F.lit(total_orders), F.col("na") * F.col("nb"), 2)
+        .alias("lift"))
 
 
 def _order_pairs(items: DataFrame) -> DataFrame:
