@@ -41,9 +41,11 @@ def yearly_category_growth(order_lines: DataFrame) -> DataFrame:
     categories = extract_products(order_lines).select("product_id", "category")
     cells = (per_product.join(categories, "product_id")
              .groupBy("category", "year").agg(F.sum("revenue").alias("revenue")))
-    prev = cells.select("category", (F.col("year") + 1).alias("year"),
-                        F.col("revenue").alias("prev"))
-    joined = cells.join(prev, ["category", "year"], "left")
+    # The year just before, if it has revenue: a one-year range frame over the
+    # category's years (a handful of rows per category).
+    year_before = Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1)
+    joined = cells.withColumn("prev", F.when(F.col("year").isNotNull() & F.col("category").isNotNull(),
+                                             F.sum("revenue").over(year_before)))
     return joined.select(
         "category", F.col("year").cast("int"), rounded("revenue").alias("revenue"),
         rounded("prev").alias("prev_revenue"),
