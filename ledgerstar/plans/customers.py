@@ -62,10 +62,12 @@ def churned_customers(order_lines: DataFrame, window_days: int = 365) -> DataFra
     """Customers whose last order is more than ``window_days`` before the
     latest order date of all orders, per segment, with their lifetime sales."""
     orders = order_totals(order_lines, ["customer_id", "order_date"])
-    reference = orders.select(F.max("order_date")).scalar()
-    per_customer = orders.groupBy("customer_id").agg(F.max("order_date").alias("last"),
-                                                     F.sum("value").alias("revenue"))
-    churned = F.datediff(reference, F.col("last")) > window_days
+    ensure_checkpoint_dir(order_lines.sparkSession)
+    # One row per customer; stored so the latest date and the counts share one read.
+    per_customer = orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last"), F.sum("value").alias("revenue")).checkpoint(eager=True)
+    reference = per_customer.agg(F.max("last")).first()[0]
+    churned = F.datediff(F.lit(reference), F.col("last")) > window_days
     segments = extract_customers(order_lines).select("customer_id", "segment")
     groups = per_customer.join(segments, "customer_id").groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
