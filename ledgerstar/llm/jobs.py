@@ -6,9 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from .decontamination import benchmark_items, find_leaks
 from .jaccard_join import jaccard_classes
+from .quality import score_quality
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85% of their 4-word runs."""
     return jaccard_classes(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the overlap found."""
+    return find_leaks(read_table(spark, folder, "documents"), benchmark_items(read_table(spark, folder, "benchmark")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
