@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_table
 from .decontamination import benchmark_items, find_leaks
 from .jaccard_join import jaccard_classes
+from .language import identify_languages
 from .quality import score_quality
+from .token_counts import count_tokens
+from .toxicity import score_toxicity
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +27,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each category of abuse for every document."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return count_tokens(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents whose language is known."""
+    return identify_languages(read_table(spark, folder, "documents"))

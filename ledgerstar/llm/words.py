@@ -73,8 +73,12 @@ def text_blocks(column: pa.Array, block: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words begin and end among them."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray,
+               beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and where each text's words begin and end among them.
+
+    With ``beginnings``, every word is followed by the hashes of its first so many bytes.
+    """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     powers, inverses = _power_tables(len(data))
@@ -89,8 +93,11 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tup
     first, last = np.flatnonzero(opens & inside), np.flatnonzero(closes & inside)
     own *= powers[:len(data)]
     running = np.cumsum(own)
-    words = mix((running[last] - running[first] + own[first]) * inverses[first])
-    return words, np.searchsorted(first, offsets)
+    bounds = np.searchsorted(first, offsets)
+    if beginnings:
+        last = np.column_stack([last, *(np.minimum(last, first + n - 1) for n in beginnings)]).ravel()
+        first, bounds = np.repeat(first, 1 + len(beginnings)), bounds * (1 + len(beginnings))
+    return mix((running[last] - running[first] + own[first]) * inverses[first]), bounds
 
 
 def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
