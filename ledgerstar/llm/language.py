@@ -4,132 +4,110 @@ Every language has its own probabilities for the pieces of one fixed public
 vocabulary. A word's likelihood is the sum over all its segmentations of the
 product of its pieces' probabilities, which a forward pass gives; a text's is
 the product over its words, each of which may also be quoted from another
-language, so a foreign passage does not outweigh the text around it. The probabilities are fitted by expectation
-maximisation: pieces are counted in proportion to how much they carry of each
-word's likelihood.
+language, so a foreign passage does not outweigh the text around it. The
+probabilities are fitted by expectation maximisation: pieces are counted in
+proportion to how much they carry of each word's likelihood.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import WORD_START, Memo, load_pieces, walk_trie
+from .pieces import WORD_START, Segmentations, load_pieces
 from .quality import held_out
+from .words import PUNCTUATION, WHITESPACE, byte_values
 
 #: Texts over all languages that fitting reads at most, and rounds of fitting.
-TRAINING_TEXTS, ROUNDS = 800, 3
-#: Longest run of letters scored as one; a longer one is cut.
-LONGEST_RUN = 32
-SMOOTHING, UNKNOWN = 0.1, 1e-7
+TRAINING_TEXTS, ROUNDS = 400, 2
+SMOOTHING, UNKNOWN = 0.1, 1e-5
 #: How likely a word is a quotation from the language that it fits best.
 QUOTED = 0.05
-_BREAKS = regex.compile(r"[^\p{L}\p{M}]+")
+_NO_LETTERS = WHITESPACE + PUNCTUATION + b"0123456789"
+_SPACES = str.maketrans({chr(b): " " for b in _NO_LETTERS})
 
 
-def letter_runs(word: str) -> list[str]:
-    """The runs of letters in a lower-cased word, as the vocabulary writes words."""
-    if word.isalpha():
-        word = WORD_START + word
-        return [word] if len(word) <= LONGEST_RUN else [
-            word[k:k + LONGEST_RUN] for k in range(0, len(word), LONGEST_RUN)]
-    return [part for run in _BREAKS.split(word) if run
-            for part in [(WORD_START + run)[k:k + LONGEST_RUN] for k in range(0, len(run) + 1, LONGEST_RUN)]]
+class LanguageModel(Segmentations):
+    """States are a word's probability so far in each language."""
 
+    def __init__(self, languages: list[str], pieces: list[str], probabilities: np.ndarray):
+        super().__init__(pieces, byte_values(_NO_LETTERS))
+        self.languages, self.probabilities = languages, probabilities
 
-class LanguageModel:
-    """Piece probabilities of each language, and the forward pass over them."""
+    def start(self, begun):
+        return self.probabilities[self.table.alone] if begun else np.ones(len(self.languages))
 
-    def __init__(self, languages: list[str], pieces: dict[str, list[float]]):
-        self.languages, self.pieces = languages, pieces
-        self.longest = max(map(len, pieces), default=1)
-        self.memo = Memo(400_000)
+    def skip(self, states):
+        return states * UNKNOWN
 
-    def _extend(self, word: str, end: int, states: list[list[float]]) -> list[float]:
-        total = [before * UNKNOWN for before in states[end - 1]]
-        for start in range(max(0, end - self.longest), end):
-            own = self.pieces.get(word[start:end])
-            if own is not None:
-                total = [t + p * before for t, p, before in zip(total, own, states[start])]
-        return total
+    def take(self, states, pieces):
+        return states * self.probabilities[pieces]
 
-    def forward(self, runs):
-        """(run of letters, its probability in each language)."""
-        return walk_trie(runs, [1.0] * len(self.languages), self._extend)
+    def meet(self, states, rows, others):
+        states[rows] += others
 
-    def score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def score(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of every text and its probability, languages equally likely before."""
-        split = [(text or "").lower().split() for text in texts]
-        new = {word for words in split for word in words if word not in self.memo}
-        if len(self.memo) + len(new) > self.memo.limit:
-            self.memo.clear()
-            new = {word for words in split for word in words}
-        parts = {word: letter_runs(word) for word in new}
-        logs = {run: tuple(math.log((1 - QUOTED) * own / max(p) + QUOTED) for own in p)
-                for run, p in self.forward(r for own in parts.values() for r in own)}
-        for word, own in parts.items():
-            self.memo[word] = logs[own[0]] if len(own) == 1 else tuple(
-                map(sum, zip(*(logs[r] for r in own)))) if own else None
-        names, scores = [], []
-        for words in split:
-            if not self.languages or all(self.memo[w] is None for w in words):
-                names.append("und")
-                scores.append(0.0)
-                continue
-            total = np.array([own for own in map(self.memo.get, words) if own]).sum(axis=0)
-            best = int(total.argmax())
-            names.append(self.languages[best])
-            scores.append(float(1 / np.exp(total - total[best]).sum()))
-        return names, scores
-
-
-def fit_languages(words: dict[str, dict[str, int]], vocabulary: list[str]) -> LanguageModel:
-    """Fit on ``words``: for every language its runs of letters and how often each occurs."""
-    languages = sorted(words)
-    known = {piece: [1 / len(vocabulary)] * len(languages) for piece in vocabulary}
-    model = LanguageModel(languages, known)
-    for _ in range(ROUNDS):
-        counts = [defaultdict(float) for _ in languages]
-        for k, name in enumerate(languages):
-            one = LanguageModel([name], {piece: [own[k]] for piece, own in model.pieces.items()})
-            for word, often in words[name].items():
-                _expect(one, word, often, counts[k])
-        totals = [sum(c.values()) + SMOOTHING * len(vocabulary) for c in counts]
-        model = LanguageModel(languages, {
-            piece: [(c.get(piece, 0.0) + SMOOTHING) / total for c, total in zip(counts, totals)]
-            for piece in vocabulary})
-    return model
-
-
-def _expect(model: LanguageModel, word: str, often: int, counts: dict[str, float]) -> None:
+        column = pc.fill_null(column.cast(pa.large_string()), "")
+        if not self.languages:
+            return ["und"] * len(column), np.zeros(len(column))
+        sums = [np.empty((0, len(self.languages)))]
+        for states, place, bounds in self.run(pc.utf8_lower(column)):
+            best = np.maximum(states.max(axis=1, keepdims=True, initial=0), 1e-300)
+            logs = np.log((1 - QUOTED) * states / best + QUOTED)[place]
+            total = np.concatenate([np.zeros((1, logs.shape[1])), np.cumsum(logs, axis=0)])
+            sums.append(total[bounds[1:]] - total[bounds[:-1]])
+        total = np.concatenate(sums)
+        best = total.argmax(axis=1)
+        share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        letters = pc.match_substring_regex(column, r"\pL").to_numpy(zero_copy_only=False)
+        return ([self.languages[k] if known else "und" for k, known in zip(best, letters)],
+                np.where(letters, share, 0.0))
+
+
+def _expected(word: str, often: int, pieces: dict[str, float], longest: int, counts: dict[str, float]) -> None:
     """Add the expected number of each piece in ``often`` occurrences of ``word``."""
-    size = len(word)
+    size, found = len(word), []
     ahead, behind = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-    found = []
     for end in range(1, size + 1):
         ahead[end] = ahead[end - 1] * UNKNOWN
-        for start in range(max(0, end - model.longest), end):
-            own = model.pieces.get(word[start:end])
+        for start in range(max(0, end - longest), end):
+            own = pieces.get(word[start:end])
             if own is not None:
-                ahead[end] += ahead[start] * own[0]
-                found.append((start, end, own[0]))
+                ahead[end] += ahead[start] * own
+                found.append((start, end, own))
     at = len(found)
     for end in range(size, 0, -1):
         behind[end - 1] += behind[end] * UNKNOWN
         while at and found[at - 1][1] == end:
             at -= 1
-            start, _, own = found[at]
-            behind[start] += behind[end] * own
+            behind[found[at][0]] += behind[end] * found[at][2]
     for start, end, own in found:
         counts[word[start:end]] += often * ahead[start] * own * behind[end] / ahead[size]
 
 
+def fit_languages(words: dict[str, dict[str, int]], vocabulary: list[str]) -> LanguageModel:
+    """Fit on ``words``: for every language its words of letters and how often each occurs."""
+    pieces = [p for p in vocabulary if p.removeprefix(WORD_START).isalpha() or p == WORD_START]
+    longest, languages = max(map(len, pieces), default=1), sorted(words)
+    probabilities = np.empty((len(pieces), len(languages)))
+    for k, name in enumerate(languages):
+        own = dict.fromkeys(pieces, 1 / max(len(pieces), 1))
+        for _ in range(ROUNDS):
+            counts: dict[str, float] = defaultdict(float)
+            for word, often in words[name].items():
+                _expected(WORD_START + word, often, own, longest, counts)
+            total = sum(counts.values()) + SMOOTHING * len(pieces)
+            own = {piece: (counts.get(piece, 0.0) + SMOOTHING) / total for piece in pieces}
+        probabilities[:, k] = list(own.values())
+    return LanguageModel(languages, pieces, probabilities)
+
+
 def learn_languages(docs: DataFrame, vocabulary: str | None = None) -> LanguageModel:
     """Fit on a bounded sample of the texts with a language, a quarter of all held out."""
     known = docs.select(F.col("doc_id").cast("long"), "text", "lang").where(
@@ -141,18 +119,16 @@ def learn_languages(docs: DataFrame, vocabulary: str | None = None) -> LanguageM
 
     def run(batches):
         for batch in batches:
-            counts: dict[tuple[str, str], int] = defaultdict(int)
+            counts: Counter[tuple[str, str]] = Counter()
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                for word in text.lower().split():
-                    for letters in letter_runs(word):
-                        counts[lang, letters] += 1
+                counts.update((lang, word[:64]) for word in text.lower().translate(_SPACES).split())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
-                 pa.array(list(counts.values()), pa.int64())], ["lang", "run", "n"])
+                 pa.array(list(counts.values()), pa.int64())], ["lang", "word", "n"])
     words: dict[str, dict[str, int]] = {name: {} for name in sizes}
-    for lang, letters, n in known.where(place < share).mapInArrow(run, "lang string, run string, n long").groupBy(
-            "lang", "run").agg(F.sum("n")).collect():
-        words[lang][letters] = n
+    for lang, word, n in known.where(place < share).mapInArrow(run, "lang string, word string, n long").groupBy(
+            "lang", "word").agg(F.sum("n")).collect():
+        words[lang][word] = n
     return fit_languages(words, load_pieces(vocabulary))
 
 
@@ -163,17 +139,13 @@ def identify_languages(docs: DataFrame, vocabulary: str | None = None) -> DataFr
     text when none has a known language. Equal likelihoods go to the first
     language by name. Repeated rows are each returned.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(learn_languages(docs, vocabulary))
+    model = docs.sparkSession.sparkContext.broadcast(learn_languages(docs, vocabulary))
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                names, scores = model.value.score(part["text"].to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+            names, scores = model.value.score(batch["text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double").select(
         "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")

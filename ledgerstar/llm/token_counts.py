@@ -2,64 +2,55 @@
 
 A word's best segmentation is the one with the largest sum of piece scores.
 The forward pass of that search needs only the best score and its number of
-pieces at every prefix, so the distinct words of a batch are put in a trie,
+pieces at every prefix, so the distinct words of a block are put in a trie,
 every shared prefix is scored once, and the trie's ends keep the counts.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .pieces import WORD_START, Memo, load_pieces, walk_trie
+from .pieces import Segmentations, load_pieces
+from .words import WHITESPACE, byte_values
 
-#: Longest stretch scored as one word; a longer one is cut, as tokenizers cut endless words.
-LONGEST_WORD = 256
 
-
-def zipf_scores(pieces: list[str]) -> dict[str, float]:
+def zipf_scores(n: int) -> np.ndarray:
     """Log probabilities that fall with a piece's rank as word frequencies do (Zipf-Mandelbrot)."""
-    total = math.log(sum(1 / (rank + 2.7) for rank in range(1, len(pieces) + 1)))
-    return {piece: -math.log(rank + 2.7) - total for rank, piece in enumerate(pieces, 1)}
-
-
-class TokenCounter:
-    """Counts by word; a character that no piece covers is one token for each of its UTF-8 bytes."""
-
-    def __init__(self, scores: dict[str, float]):
-        self.scores, self.longest = scores, max(map(len, scores), default=1)
-        self.byte_score = min(scores.values(), default=0.0) - 10
-        self.counts = Memo()
-
-    def _extend(self, word: str, end: int, states: list[tuple[float, int]]) -> tuple[float, int]:
-        size = len(word[end - 1].encode("utf-8", "replace"))
-        score, count = states[end - 1]
-        best = (score + size * self.byte_score, count + size)
-        for start in range(max(0, end - self.longest), end):
-            own = self.scores.get(word[start:end])
-            if own is not None:
-                score, count = states[start]
-                if (score + own, -count - 1) > (best[0], -best[1]):
-                    best = (score + own, count + 1)
-        return best
-
-    def count(self, texts: list[str | None]) -> list[int]:
-        """Tokens of every text."""
-        split = [(text or "").split() for text in texts]
-        new = {word for words in split for word in words if word not in self.counts}
-        if len(self.counts) + len(new) > self.counts.limit:
-            self.counts.clear()
-            new = {word for words in split for word in words}
-        parts = {word: [WORD_START + word] if len(word) < LONGEST_WORD else
-                 [(WORD_START + word)[k:k + LONGEST_WORD] for k in range(0, len(word) + 1, LONGEST_WORD)]
-                 for word in new}
-        ends = {word: count for word, (_, count) in walk_trie(
-            (p for own in parts.values() for p in own), (0.0, 0), self._extend)}
-        self.counts.update((word, sum(ends[p] for p in own)) for word, own in parts.items())
-        return [sum(map(self.counts.__getitem__, words)) for words in split]
+    weights = 1 / (np.arange(1, n + 1) + 2.7)
+    return np.log(weights / weights.sum())
+
+
+class TokenCounter(Segmentations):
+    """States are (best score, its number of tokens); a byte that no piece covers is a token."""
+
+    def __init__(self, pieces: list[str], scores: np.ndarray):
+        super().__init__(pieces, byte_values(WHITESPACE, lower=False))
+        self.scores, self.byte_score = scores, float(scores.min(initial=0)) - 10
+
+    def start(self, begun):
+        return np.array([self.scores[self.table.alone], 1.0] if begun else [0.0, 0.0])
+
+    def skip(self, states):
+        return states + (self.byte_score, 1.0)
+
+    def take(self, states, pieces):
+        return np.column_stack([states[:, 0] + self.scores[pieces], states[:, 1] + 1])
+
+    def meet(self, states, rows, others):
+        now = states[rows]
+        better = (others[:, 0] > now[:, 0]) | (others[:, 0] == now[:, 0]) & (others[:, 1] < now[:, 1])
+        states[rows[better]] = others[better]
+
+    def count(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Words and tokens of every text."""
+        for states, place, bounds in self.run(column):
+            total = np.concatenate(([0], np.cumsum(states[place, 1].astype(np.int64))))
+            yield np.diff(bounds), total[bounds[1:]] - total[bounds[:-1]]
 
 
 _counters: dict[str | None, TokenCounter] = {}
@@ -68,19 +59,19 @@ _counters: dict[str | None, TokenCounter] = {}
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, n_words, n_tokens) for every row of ``docs`` (doc_id, text, any others).
 
-    Words stand between white space. Ties between segmentations go to fewer
-    tokens. Null and empty texts have 0 of both; repeated rows are counted each.
-    ``vocabulary`` is the path of a sentencepiece model (see ``load_pieces``).
+    Words stand between ASCII white space; one of more than 256 bytes counts as
+    several. Ties between segmentations go to fewer tokens. Null and empty texts
+    have 0 of both; repeated rows are counted each. ``vocabulary`` is the path of
+    a sentencepiece model (see ``load_pieces``).
     """
     def run(batches):
         if vocabulary not in _counters:
-            _counters[vocabulary] = TokenCounter(zipf_scores(load_pieces(vocabulary)))
+            pieces = load_pieces(vocabulary)
+            _counters[vocabulary] = TokenCounter(pieces, zipf_scores(len(pieces)))
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                texts = part["text"].to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len((t or "").split()) for t in texts], pa.int64()),
-                     pa.array(_counters[vocabulary].count(texts), pa.int64())], ["doc_id", "n_words", "n_tokens"])
+            found = list(_counters[vocabulary].count(batch["text"]))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array(np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]), pa.int64())
+                                    for k in (0, 1))], ["doc_id", "n_words", "n_tokens"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_words long, n_tokens long")

@@ -73,31 +73,55 @@ def text_blocks(column: pa.Array, block: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
+class Words:
+    """The words of a block of texts: where each begins and ends, and hashes of any stretch."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, values: np.ndarray, longest: int | None = None):
+        self.powers, self.inverses = _power_tables(len(data) + 1)
+        own = values[data]
+        inside = own != 0
+        opens = np.ones(len(data), bool)
+        np.logical_not(inside[:-1], out=opens[1:])
+        opens[offsets[:-1][offsets[:-1] < len(data)]] = True
+        if longest:
+            self._cut(data, inside, opens, longest)
+        closes = np.ones(len(data), bool)
+        np.logical_or(~inside[1:], opens[1:], out=closes[:-1])
+        self.first, self.end = np.flatnonzero(opens & inside), np.flatnonzero(closes & inside) + 1
+        own *= self.powers[:len(data)]
+        self.running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own)))
+        self.bounds = np.searchsorted(self.first, offsets)
+
+    @staticmethod
+    def _cut(data: np.ndarray, inside: np.ndarray, opens: np.ndarray, longest: int) -> None:
+        """Begin a new word wherever one would be longer than ``longest`` bytes, between characters."""
+        first = np.flatnonzero(opens & inside)
+        breaks = np.append(np.flatnonzero(~inside | opens), len(data))
+        ends = breaks[np.searchsorted(breaks, first, "right")]
+        for start, end in zip(*(x[ends - first > longest] for x in (first, ends))):
+            for at in range(start + longest, end, longest):
+                while at < end and data[at] & 0xC0 == 0x80:
+                    at += 1
+                if at < end:
+                    opens[at] = True
+
+    def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from ``first`` to before ``end``."""
+        return mix((self.running[end] - self.running[first]) * self.inverses[first])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray,
                beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin and end among them.
 
     With ``beginnings``, every word is followed by the hashes of its first so many bytes.
     """
-    if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    powers, inverses = _power_tables(len(data))
-    own = values[data]
-    inside = own != 0
-    opens = np.ones(len(data), bool)
-    np.logical_not(inside[:-1], out=opens[1:])
-    opens[offsets[:-1][offsets[:-1] < len(data)]] = True
-    closes = np.ones(len(data), bool)
-    np.logical_not(inside[1:], out=closes[:-1])
-    closes[offsets[1:][offsets[1:] > 0] - 1] = True
-    first, last = np.flatnonzero(opens & inside), np.flatnonzero(closes & inside)
-    own *= powers[:len(data)]
-    running = np.cumsum(own)
-    bounds = np.searchsorted(first, offsets)
-    if beginnings:
-        last = np.column_stack([last, *(np.minimum(last, first + n - 1) for n in beginnings)]).ravel()
-        first, bounds = np.repeat(first, 1 + len(beginnings)), bounds * (1 + len(beginnings))
-    return mix((running[last] - running[first] + own[first]) * inverses[first]), bounds
+    words = Words(data, offsets, values)
+    if not beginnings:
+        return words.hashes(words.first, words.end), words.bounds
+    ends = np.column_stack([words.end, *(np.minimum(words.end, words.first + n) for n in beginnings)]).ravel()
+    return (words.hashes(np.repeat(words.first, 1 + len(beginnings)), ends),
+            words.bounds * (1 + len(beginnings)))
 
 
 def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
