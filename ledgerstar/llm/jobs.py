@@ -4,13 +4,17 @@ Parquet tables and returns its result for the whole table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import fresh_store_path
 from ..sources.tables import read_table
+from .bpe import encode_and_decode
 from .decontamination import benchmark_items, find_leaks
 from .jaccard_join import jaccard_classes
 from .language import identify_languages
 from .quality import score_quality
 from .token_counts import count_tokens
+from .token_store import read_tokens, write_tokens
 from .toxicity import score_toxicity
 
 
@@ -42,3 +46,18 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the documents whose language is known."""
     return identify_languages(read_table(spark, folder, "documents"))
+
+
+def document_token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to a store, and list what it holds."""
+    path = fresh_store_path(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), path)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    return encode_and_decode(read_table(spark, folder, "documents")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
