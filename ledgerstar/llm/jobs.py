@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from ..session import fresh_store_path
 from ..sources.tables import read_table
 from .bpe import encode_and_decode
+from .chat import rotate_perspectives
 from .decontamination import benchmark_items, find_leaks
 from .jaccard_join import jaccard_classes
 from .language import identify_languages
+from .neighbours import nearest_neighbours
 from .quality import score_quality
 from .token_counts import count_tokens
 from .token_store import read_tokens, write_tokens
@@ -61,3 +63,13 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     return encode_and_decode(read_table(spark, folder, "documents")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered from the view of each of its speakers."""
+    return rotate_perspectives(read_table(spark, folder, "conversations"))
