@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 
 class ChunkIds:
     """Encodes each distinct chunk once for as long as it is remembered.
 
     Words repeat, so most of a text is known already. When ``limit`` chunks are
-    remembered all are forgotten, which bounds memory and changes no result.
+    remembered, the later half is forgotten: frequent ones came early. That
+    bounds memory and changes no result.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self.encode_new, self.limit = encode_new, limit
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of every text, given as its chunks."""
         if len(self.known) > self.limit:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), self.limit // 2))
         new = list({chunk for chunks in texts for chunk in chunks if chunk not in self.known})
         self.known.update(zip(new, self.encode_new(new)))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
