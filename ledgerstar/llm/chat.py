@@ -34,10 +34,10 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     known = turns.where("conv_id IS NOT NULL").select(
         "conv_id", F.col("turn").cast("long").alias("turn"),
         clean(F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit("unknown"))).alias("speaker"),
-        clean(F.coalesce("text", F.lit(""))).alias("text")).distinct()
+        clean(F.coalesce("text", F.lit(""))).alias("text"))
     # A part is a range of turn numbers, so it needs no count over the whole dialogue.
     parts = known.withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / part_turns)).groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+        F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     speakers = known.groupBy("conv_id").agg(F.collect_set("speaker").alias("speakers"))
     views = speakers.select("conv_id", F.explode(F.when(F.size("speakers") == 1, F.col("speakers")).otherwise(
         F.array_remove("speakers", "system"))).alias("perspective"))

@@ -36,6 +36,8 @@ def word_features(column: pa.Array):
 def _logistic(rows: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Weights, the constant last, by accelerated gradient descent with a ridge."""
     rows = np.column_stack([rows, np.ones(len(rows))])
+    if not len(rows):
+        return np.zeros(rows.shape[1])
     step = 4 / (np.linalg.norm(rows, 2) ** 2 / len(rows) + RIDGE)
     weights = ahead = np.zeros(rows.shape[1])
     for k in range(STEPS):
