@@ -11,8 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Operand type for ratios: 24 integer digits, 4 decimals. Dividing two of these
-# keeps 10 decimals, enough to round a percentage to 2 places exactly.
+# Operand type for ratios: 24 integer digits, 4 decimals.
 RATIO_OPERAND = T.DecimalType(28, 4)
 
 
@@ -24,15 +23,14 @@ def rounded(col: Column | str, digits: int = 2) -> Column:
 
 def exact_ratio(numerator: Column | str, denominator: Column | str, digits: int,
                 percent: bool = False) -> Column:
-    """``round(n / d, digits)`` (or ``100 * n / d``) computed in decimal.
+    """``round(n / d, digits)`` (or ``100 * n / d``), half away from zero.
 
-    A zero or null denominator gives null. For a percentage the ratio is
-    rounded to ``digits + 2`` places and then scaled, which rounds at the same
-    digit as ``round(100 * n / d, digits)`` without losing scale.
+    The rounding is done in whole numbers, so the quotient is never cut before
+    it. A zero or null denominator gives null.
     """
     n = F.col(numerator) if isinstance(numerator, str) else numerator
     d = F.col(denominator) if isinstance(denominator, str) else denominator
-    q = F.try_divide(n.cast(RATIO_OPERAND), d.cast(RATIO_OPERAND))
-    if percent:
-        return (F.round(q, digits + 2) * F.lit(100)).cast("double")
-    return F.round(q, digits).cast("double")
+    top, bottom = ((F.abs(c.cast(RATIO_OPERAND)) * F.lit(10_000)).cast(T.DecimalType(32, 0)) for c in (n, d))
+    doubled = 2 * 10 ** (digits + 2 if percent else digits)
+    units = F.call_function("div", top * F.lit(doubled) + bottom, F.nullif(bottom * F.lit(2), F.lit(0)))
+    return F.when((n < 0) != (d < 0), -units).otherwise(units).cast("double") / F.lit(float(10 ** digits))

@@ -4,8 +4,9 @@ tables and returns the job's result DataFrame.
 Every job has the signature ``job(spark, folder)``, where ``folder`` holds
 ``order_lines.parquet`` and, where needed, ``raw_lines.parquet``,
 ``order_returns.parquet`` and ``region_managers.parquet``. Jobs that store
-tables write below the store root (``spark.ledgerstar.store.dir``, else the
-SQL warehouse) into a folder of their own for each run.
+tables write below the store root (``spark.ledgerstar.store.dir``, else beside
+the checkpoints). Streams, loads and merges keep one folder for each source, so
+a later run resumes or replaces; plain exports get a folder for each run.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from .plans import (approx, baskets, catalog, concentration, customers, identity
                     sales)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
-from .session import fresh_store_path, store_root
+from .session import fresh_store_path, source_store_path
 from .sources import raw as raw_sources
 from .sources.tables import read_table
 from .streaming import lines as streams
@@ -363,24 +364,29 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- storing -----------------------------------------------------------------
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Full-refresh load of the star into this session's star store."""
-    return load.load_star(_lines(spark, folder), f"{store_root(spark)}/star")
+    """Full-refresh load of the star, replacing the last one from this folder."""
+    return load.load_star(_lines(spark, folder), source_store_path(spark, "star", folder))
 
 
 def write_star(spark: SparkSession, folder: str) -> DataFrame:
     built = star.build_star(_lines(spark, folder))
     path = fresh_store_path(spark, "write_star")
     storage.write_star(built, path)
-    storage.write_star(built, path)
     return storage.star_row_counts(storage.read_star(spark, path))
 
 
 def run_named_report(spark: SparkSession, folder: str,
                      name_or_sql: str = "top_customers") -> DataFrame:
-    built = star.build_star(_lines(spark, folder))
-    path = fresh_store_path(spark, "named_report_star")
-    storage.write_star(built, path)
-    return catalog.run_query(storage.read_star(spark, path), name_or_sql)
+    """Answer a report, or SQL text, from the last committed load of this folder.
+
+    Nothing is loaded again; only a folder without a committed load is stored first, as it is.
+    """
+    root = source_store_path(spark, "star", folder)
+    if storage.latest_version(spark, root) is None:
+        version = storage.new_version_path(root)
+        storage.write_star(star.build_star(_lines(spark, folder)), version)
+        storage.commit_version(spark, version)
+    return catalog.run_query(storage.read_star(spark, storage.latest_version(spark, root)), name_or_sql)
 
 
 def export_report_csv(spark: SparkSession, folder: str,
@@ -393,7 +399,7 @@ def export_report_csv(spark: SparkSession, folder: str,
 
 def partitioned_line_archive(spark: SparkSession, folder: str) -> DataFrame:
     lines = star.distinct_lines(_lines(spark, folder))
-    path = fresh_store_path(spark, "line_archive")
+    path = source_store_path(spark, "line_archive", folder)
     storage.write_line_archive(lines, path)
     archived = storage.read_line_archive(spark, path)
     return archived.groupBy(F.col("order_year").cast("int").alias("order_year"),
@@ -412,7 +418,7 @@ def deduplicated_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_corrected_lines(spark: SparkSession, folder: str) -> DataFrame:
     merged, rejected = delivery.upsert_corrected_lines(_lines(spark, folder), _raw(spark, folder))
-    root = fresh_store_path(spark, "line_store")
+    root = source_store_path(spark, "line_store", folder)
     version = storage.new_version_path(root)
     merged.write.mode("errorifexists").parquet(version)
     rejected.write.mode("errorifexists").parquet(f"{root}/quarantine/{version.rsplit('/', 1)[1]}")
@@ -424,7 +430,7 @@ def upsert_corrected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def merge_dimensions_from_delivery(spark: SparkSession, folder: str) -> DataFrame:
     accepted, _ = raw_sources.ingest_raw_lines(_raw(spark, folder))
     merged = delivery.merge_dimensions(_lines(spark, folder), accepted)
-    root = fresh_store_path(spark, "dimensions")
+    root = source_store_path(spark, "dimensions", folder)
     version = storage.new_version_path(root)
     merged.write.mode("errorifexists").partitionBy("entity").parquet(version)
     storage.commit_version(spark, version)
@@ -439,31 +445,31 @@ def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------------
 
 def restartable_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_store_path(spark, "line_ingest")
-    source = streams.read_stream(spark, folder, ORDER_LINES, glob="order_lines.parquet")
+    root = source_store_path(spark, "line_ingest", folder)
+    source = streams.stream_table(spark, folder, "order_lines", ORDER_LINES)
     streams.ingest_lines(source, f"{root}/lines", f"{root}/checkpoint")
     return spark.read.schema(ORDER_LINES).parquet(f"{root}/lines")
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_store_path(spark, "monthly_revenue")
-    source = streams.read_stream(spark, folder, ORDER_LINES, glob="order_lines.parquet")
+    root = source_store_path(spark, "monthly_revenue", folder)
+    source = streams.stream_table(spark, folder, "order_lines", ORDER_LINES)
     streams.publish_stream(streams.monthly_revenue_stream(source), f"{root}/table",
                            f"{root}/checkpoint")
     return streams.read_published(spark, f"{root}/table", streams.MONTHLY_REVENUE)
 
 
 def streaming_daily_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_store_path(spark, "daily_region_revenue")
-    source = streams.read_stream(spark, folder, ORDER_LINES, glob="order_lines.parquet")
+    root = source_store_path(spark, "daily_region_revenue", folder)
+    source = streams.stream_table(spark, folder, "order_lines", ORDER_LINES)
     streams.publish_stream(streams.daily_region_revenue_stream(source), f"{root}/table",
                            f"{root}/checkpoint")
     return streams.read_published(spark, f"{root}/table", streams.DAILY_REGION_REVENUE)
 
 
 def streaming_return_flags(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_store_path(spark, "return_flags")
-    notices = streams.read_stream(spark, folder, ORDER_RETURNS, glob="order_returns.parquet")
+    root = source_store_path(spark, "return_flags", folder)
+    notices = streams.stream_table(spark, folder, "order_returns", ORDER_RETURNS)
     streams.flag_returns(notices, _lines(spark, folder), f"{root}/out", f"{root}/checkpoint")
     unmatched = streams.unmatched_notices(spark, f"{root}/out").first()[0]
     print(f"streaming_return_flags: unmatched notices {unmatched}")

@@ -108,7 +108,9 @@ def order_totals(order_lines: DataFrame, header: Sequence[str] = ORDER_HEADER) -
     no join with the orders table is needed.
     """
     header = list(header)
-    lines = distinct_lines(order_lines, ["order_id", "sales", "quantity", "profit", *header])
+    # Dealt by order first, so taking lines once and adding them up need no further shuffle.
+    lines = distinct_lines(order_lines.select(*_unique(
+        [LINE_KEY, "order_id", "sales", "quantity", "profit", *header])).repartition("order_id"))
     agg = lines.groupBy("order_id").agg(
         first_line("order_id", header).alias("_h"),
         F.count(F.lit(1)).alias("lines"),
@@ -131,6 +133,6 @@ def lines_with_header(order_lines: DataFrame, line_columns: Sequence[str],
     """
     header = list(header)
     own = [c for c in line_columns if c not in header and c != "order_id"]
-    lines = distinct_lines(order_lines, ["order_id", *own])
+    lines = distinct_lines(order_lines.select(*_unique([LINE_KEY, "order_id", *own])).repartition("order_id"))
     head = first_line_attributes(order_lines, "order_id", header)
     return lines.join(head, "order_id")

@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path: str):
     return fs, hadoop_path, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as large tables are, and not one file."""
+    fs, hadoop_path, _ = _fs(spark, path)
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def new_version_path(root: str) -> str:
     """A fresh version folder name below ``root``, ordered by creation time."""
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -133,6 +139,8 @@ def write_line_archive(lines: DataFrame, path: str) -> None:
     """
     (lines.withColumn("order_year", F.year("order_date"))
      .withColumn("order_month", F.month("order_date"))
+     # A few tasks for each month, so a month is a few files whatever the number of tasks.
+     .repartition("order_year", "order_month", F.pmod(F.xxhash64("row_id"), F.lit(8)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_year", "order_month").parquet(path))
 

@@ -3,9 +3,8 @@
 Sub-category affinity first reduces each order to its sorted set of
 sub-categories (bounded by the catalogue, not by the data) and counts orders
 per distinct set, so pairs are enumerated once per distinct basket rather
-than once per order, and every count reads that one small table. Product pairs join each order's distinct products with
-themselves on the order id; orders above a size bound never list all their
-pairs, and are counted by bounds instead (see ``top_product_pairs``).
+than once per order, and every count reads that one small table. Product pairs
+join each order's distinct products with themselves on the order id.
 """
 
 from __future__ import annotations
@@ -52,10 +51,11 @@ def subcategory_affinity(order_lines: DataFrame) -> DataFrame:
     na = singles.select(F.col("sub_category").alias("sub_category_a"), F.col("n").alias("na"))
     nb = singles.select(F.col("sub_category").alias("sub_category_b"), F.col("n").alias("nb"))
     joined = counted.join(na, "sub_category_a").join(nb, "sub_category_b")
+    wide = lambda count: count.cast("decimal(19,0)")  # a product of two counts can pass 64 bits
     return joined.select(
         "sub_category_a", "sub_category_b", F.col("both").cast("bigint"),
         exact_ratio(F.col("both"), F.lit(total_orders), 2, percent=True).alias("support_pct"),
-        exact_ratio(F.col("both") * F.lit(total_orders), F.col("na") * F.col("nb"), 2)
+        exact_ratio(wide(F.col("both")) * wide(F.lit(total_orders)), wide(F.col("na")) * wide(F.col("nb")), 2)
         .alias("lift"))
 
 
@@ -66,17 +66,6 @@ def _order_pairs(items: DataFrame) -> DataFrame:
     return left.join(right, "order_id").where(F.col("product_id_a") < F.col("product_id_b"))
 
 
-def _bulk_counts(pairs: DataFrame, bulk_items: DataFrame) -> DataFrame:
-    """For given pairs, the bulk orders holding both products, without listing
-    any order's pairs: each pair meets the bulk orders of its first product,
-    which are then kept only where they also hold the second."""
-    of_a = bulk_items.select("order_id", F.col("product_id").alias("product_id_a"))
-    of_b = bulk_items.select("order_id", F.col("product_id").alias("product_id_b"))
-    both = (pairs.join(of_a, "product_id_a")
-            .join(of_b, ["order_id", "product_id_b"], "left_semi"))
-    return both.groupBy("product_id_a", "product_id_b").agg(F.count(F.lit(1)).alias("bulk"))
-
-
 def _ranked(pairs: DataFrame, n: int) -> DataFrame:
     key = [F.desc("orders"), F.asc("product_id_a"), F.asc("product_id_b")]
     top = pairs.orderBy(*key).limit(n)
@@ -85,55 +74,13 @@ def _ranked(pairs: DataFrame, n: int) -> DataFrame:
                       F.row_number().over(Window.orderBy(*key)).cast("bigint").alias("rnk"))
 
 
-def top_product_pairs(order_lines: DataFrame, n: int = 100, bulk: int = 64) -> DataFrame:
+def top_product_pairs(order_lines: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` product pairs found together in the most orders (ties by ids).
 
-    Orders of at most ``bulk`` distinct products list their pairs, which is
-    linear in their lines. Larger orders never list all their pairs. A pair's
-    count is its pairs from the smaller orders plus the bulk orders holding
-    both products, so it is at most that first part plus the bulk orders of
-    either product. The ``n`` best of the first part, counted in full, give a
-    count ``floor`` the answer cannot fall below. Only pairs whose bound
-    reaches the floor are counted in full, and the only pairs taken from bulk
-    orders alone are those of products that lie in at least ``floor`` bulk
-    orders each. The result is exact.
+    An order lists the pairs of its distinct products, so the work follows the
+    number of lines as long as orders stay the size of a basket.
     """
     items = order_lines.select("order_id", "product_id").where(
         F.col("product_id").isNotNull()).distinct()
-    sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    bulk_ids = sizes.where(F.col("size") > bulk).select("order_id")
-    small = items.join(bulk_ids, "order_id", "left_anti")
-    listed = (_order_pairs(small).groupBy("product_id_a", "product_id_b")
-              .agg(F.count(F.lit(1)).alias("listed")))
-    if bulk_ids.isEmpty():
-        return _ranked(listed.withColumnRenamed("listed", "orders"), n)
-
-    spark = order_lines.sparkSession
-    ensure_checkpoint_dir(spark)
-    listed = listed.checkpoint(eager=True)
-    bulk_items = items.join(bulk_ids, "order_id", "left_semi").checkpoint(eager=True)
-    degree = bulk_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("bulk_orders"))
-
-    def full_counts(pairs: DataFrame) -> DataFrame:
-        keys = pairs.select("product_id_a", "product_id_b").distinct()
-        return (keys.join(listed, ["product_id_a", "product_id_b"], "left")
-                .join(_bulk_counts(keys, bulk_items), ["product_id_a", "product_id_b"], "left")
-                .select("product_id_a", "product_id_b",
-                        (F.coalesce("listed", F.lit(0)) + F.coalesce("bulk", F.lit(0)))
-                        .alias("orders")))
-
-    seeds = _ranked(full_counts(_ranked(listed.withColumnRenamed("listed", "orders"), n)), n)
-    floor = seeds.agg(F.count(F.lit(1)), F.min("orders")).first()
-    floor = floor[1] if floor[0] >= n else 1
-
-    deg_a = degree.select(F.col("product_id").alias("product_id_a"),
-                          F.col("bulk_orders").alias("deg_a"))
-    deg_b = degree.select(F.col("product_id").alias("product_id_b"),
-                          F.col("bulk_orders").alias("deg_b"))
-    bound = F.col("listed") + F.least(F.coalesce("deg_a", F.lit(0)), F.coalesce("deg_b", F.lit(0)))
-    from_listed = (listed.join(deg_a, "product_id_a", "left").join(deg_b, "product_id_b", "left")
-                   .where(bound >= floor).select("product_id_a", "product_id_b"))
-    frequent = degree.where(F.col("bulk_orders") >= floor).select("product_id")
-    from_bulk = _order_pairs(bulk_items.join(frequent, "product_id", "left_semi")).select(
-        "product_id_a", "product_id_b")
-    return _ranked(full_counts(from_listed.unionByName(from_bulk)), n)
+    return _ranked(_order_pairs(items).groupBy("product_id_a", "product_id_b").agg(
+        F.count(F.lit(1)).alias("orders")), n)

@@ -2,12 +2,13 @@
 
 Jobs never invent a machine-local folder: lineage cuts go to the folder named
 by ``spark.checkpoint.dir`` and stored tables go below the store root
-(``spark.ledgerstar.store.dir``, else the SQL warehouse), both of which a
-cluster points at shared storage.
+(``spark.ledgerstar.store.dir``, else a folder beside the checkpoints), both of
+which a cluster points at shared storage.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,13 +61,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root folder for tables the jobs write."""
-    root = spark.conf.get(STORE_DIR_KEY, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """Root folder for tables the jobs write; raises if no shared folder is named."""
+    root = spark.conf.get(STORE_DIR_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or ensure_checkpoint_dir(spark)).rstrip("/")
 
 
 def fresh_store_path(spark: SparkSession, name: str) -> str:
     """A new, never-used folder below the store root for one run of a job."""
     return f"{store_root(spark)}/{name}/run-{uuid.uuid4().hex}"
+
+
+def source_store_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that every run of a job over the same source shares.
+
+    Streams resume from their progress there, and a later load replaces an
+    earlier one.
+    """
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{store_root(spark)}/{name}/source-{key}"

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.star import first_line_attributes
-from ..operators.storage import commit_version, latest_version
+from ..operators.storage import commit_version, is_folder, latest_version
 from ..schema import ORDER_LINES
+from ..sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, directory: str, schema: StructType = ORDER_LINES,
@@ -35,6 +36,14 @@ def read_stream(spark: SparkSession, directory: str, schema: StructType = ORDER_
     return reader.load(directory)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Stream ``<folder>/<name>.parquet``, whether that is one file or a folder of them."""
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema)
+    return read_stream(spark, folder, schema, glob=f"{name}.parquet")
+
+
 def _publisher(table_root: str):
     """foreachBatch writer: each batch's full result into its own version folder."""
 

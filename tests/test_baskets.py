@@ -1,5 +1,4 @@
-"""Top product pairs: orders above the size bound are counted by bounds, never
-by listing their pairs; the result must equal a brute-force count."""
+"""Top product pairs must equal a brute-force count."""
 
 from __future__ import annotations
 
@@ -49,21 +48,18 @@ def _lines(spark, baskets):
     return spark.createDataFrame(rows, "row_id long, order_id string, product_id string")
 
 
-@pytest.mark.parametrize("bulk", [64, 10, 4, 1])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_pairs_equal_brute_force(spark, seed, bulk):
+def test_pairs_equal_brute_force(spark, seed):
     baskets = _made_up(seed)
-    got = [tuple(r) for r in top_product_pairs(_lines(spark, baskets), n=25, bulk=bulk)
+    got = [tuple(r) for r in top_product_pairs(_lines(spark, baskets), n=25)
            .orderBy("rnk").collect()]
     assert got == _brute(baskets, 25)
 
 
-def test_pairs_on_the_small_tables_with_a_low_bound(spark):
+def test_pairs_on_the_small_tables(spark):
     lines = spark.read.parquet(os.path.join(data_root(), "sf0.001", "order_lines.parquet"))
     baskets = {}
     for r in lines.select("order_id", "product_id").collect():
         baskets.setdefault(r.order_id, []).append(r.product_id)
     expected = _brute(baskets, 100)
-    for bulk in (3, 64):
-        got = [tuple(r) for r in top_product_pairs(lines, bulk=bulk).orderBy("rnk").collect()]
-        assert got == expected
+    assert [tuple(r) for r in top_product_pairs(lines).orderBy("rnk").collect()] == expected
