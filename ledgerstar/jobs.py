@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import delivery, history, load, quality, star, storage
-from .plans import (approx, baskets, catalog, concentration, customers, identity, models, reports,
-                    sales)
+from .plans import (approx, baskets, catalog, concentration, customers, identity, models, pricing,
+                    reports, sales)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
 from .session import fresh_store_path, source_store_path
@@ -361,6 +361,16 @@ def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
+# --- prices --------------------------------------------------------------------
+
+def discount_volume_test(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.discount_volume_test(_lines(spark, folder))
+
+
+def price_and_cost_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.price_and_cost_audit(_lines(spark, folder), read_table(spark, folder, "product_prices"))
+
+
 # --- storing -----------------------------------------------------------------
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 
 from ledgerstar.session import STORE_DIR_KEY, build_session
 
-TABLES = ("order_lines", "raw_lines", "order_returns", "region_managers")
+TABLES = ("order_lines", "raw_lines", "order_returns", "region_managers", "product_prices")
 
 
 def data_root() -> str:

@@ -10,11 +10,11 @@ import pytest
 
 from ledgerstar import jobs, jobs_sql
 from ledgerstar.operators import quality_sql
-from ledgerstar.plans import customers_sql, identity_sql, reports_sql, sales_sql
+from ledgerstar.plans import customers_sql, identity_sql, pricing_sql, reports_sql, sales_sql
 
 from .conftest import duck
 
-SQL_MODULES = (reports_sql, customers_sql, identity_sql, sales_sql, quality_sql, jobs_sql)
+SQL_MODULES = (reports_sql, customers_sql, identity_sql, sales_sql, pricing_sql, quality_sql, jobs_sql)
 
 
 def _cases():
