@@ -385,18 +385,25 @@ def write_star(spark: SparkSession, folder: str) -> DataFrame:
     return storage.star_row_counts(storage.read_star(spark, path))
 
 
-def run_named_report(spark: SparkSession, folder: str,
-                     name_or_sql: str = "top_customers") -> DataFrame:
-    """Answer a report, or SQL text, from the last committed load of this folder.
-
-    Nothing is loaded again; only a folder without a committed load is stored first, as it is.
-    """
+def _last_load(spark: SparkSession, folder: str) -> star.Star:
+    """The last committed load of this folder; one that was never loaded is stored first, as it is."""
     root = source_store_path(spark, "star", folder)
     if storage.latest_version(spark, root) is None:
         version = storage.new_version_path(root)
         storage.write_star(star.build_star(_lines(spark, folder)), version)
         storage.commit_version(spark, version)
-    return catalog.run_query(storage.read_star(spark, storage.latest_version(spark, root)), name_or_sql)
+    return storage.read_star(spark, storage.latest_version(spark, root))
+
+
+def run_named_report(spark: SparkSession, folder: str,
+                     name_or_sql: str = "top_customers") -> DataFrame:
+    """Answer a report, or SQL text, from the last committed load."""
+    return catalog.run_query(_last_load(spark, folder), name_or_sql)
+
+
+def reports_from_last_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer and publish all eight reports from the last committed load."""
+    return catalog.publish_reports(_last_load(spark, folder), fresh_store_path(spark, "published_reports"))
 
 
 def export_report_csv(spark: SparkSession, folder: str,

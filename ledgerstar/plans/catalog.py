@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.star import Star
+from ..operators.storage import export_csv
 from ..schema import ORDER_LINES
+from ..session import ensure_checkpoint_dir
 from . import reports
 
 NAMED_REPORTS = {
@@ -53,3 +55,26 @@ def run_query(star: Star, name_or_sql: str, view_prefix: str = "") -> DataFrame:
     for name, df in star.tables().items():
         df.createOrReplaceTempView(f"{view_prefix}{name}")
     return spark.sql(name_or_sql)
+
+
+def publish_reports(star: Star, directory: str) -> DataFrame:
+    """Answer every named report from a stored star and write each as ``q1_results.csv`` and so on.
+
+    Returns the cells: report, line (the row's place in the report, from 1),
+    column_name, and the value as text_value or number_value. A report has a row
+    for each month or group, so its rows are numbered in one task.
+    """
+    lines, cells = star_as_lines(star), None
+    ensure_checkpoint_dir(lines.sparkSession)
+    for number, report in enumerate(NAMED_REPORTS.values(), 1):
+        rows = report(lines).coalesce(1).withColumn("_line", F.monotonically_increasing_id() + 1).checkpoint()
+        export_csv(rows.drop("_line"), directory, f"q{number}", single_file=True)
+        values = [F.struct(
+            F.lit(name).alias("column_name"),
+            (F.col(name) if kind == "string" else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None) if kind == "string" else F.col(name)).cast("double").alias("number_value"))
+            for name, kind in rows.dtypes if name != "_line"]
+        found = rows.select(F.lit(f"q{number}").alias("report"), F.col("_line").alias("line"),
+                            F.inline(F.array(*values)))
+        cells = found if cells is None else cells.unionByName(found)
+    return cells
