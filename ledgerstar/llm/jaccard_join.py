@@ -6,7 +6,7 @@ reaches over links, so a group of a million copies costs a million rows.
 1. Texts with the same set of n-grams collapse to one set.
 2. Sets that agree on a bucket of smallest n-gram hashes form a family. Links
    stay inside families: two sets at the threshold of 0.85 share none of the
-   24 buckets once in 10^7 pairs, at 0.9 once in 10^11.
+   24 buckets about twice in 10^8 pairs, at 0.8 three times in 10^6.
 3. A family's texts meet in one task, or if they are many, in tasks that each
    hold two slices of the family. There, sorted by size, each set is compared
    with the sets of its size band only: bitmaps of hashed n-grams bound the
