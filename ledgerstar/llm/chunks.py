@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain, islice
 
 
 class ChunkIds:
@@ -22,6 +22,6 @@ class ChunkIds:
         """The ids of every text, given as its chunks."""
         if len(self.known) > self.limit:
             self.known = dict(islice(self.known.items(), self.limit // 2))
-        new = list({chunk for chunks in texts for chunk in chunks if chunk not in self.known})
+        new = list(set(chain.from_iterable(texts)).difference(self.known))
         self.known.update(zip(new, self.encode_new(new)))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]

@@ -30,9 +30,10 @@ from .chunks import ChunkIds
 BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 20
 CHUNKS = ("part int, chunk int, start long, n_ids long, doc_ids array<long>, sizes array<long>, "
           "plane_ends array<long>, planes binary")
-#: Begins the first chunk of a text; no text can hold it.
-_FIRST = "\ud800"
-_AFTER_SPACE = re.compile(r"\s ")
+#: Begins a chunk that no space stands before; no text can hold it.
+_JOINED = "\ud800"
+_SPACE_RUN = re.compile(r"\s[ \n]|\n\s")
+_STOP_AFTER_SIGN = re.compile(r"[\W_][.,][ \n]")
 _BEFORE_SPACE = re.compile(r"(?<=\S) ")
 
 
@@ -66,28 +67,38 @@ class TextEncoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}
-        words = [c for c in chunks if c[:1] != _FIRST and c.split() == [c]]
+        joined = [c for c in chunks if c[:1] == _JOINED and c[1:].split() == [c[1:]]]
+        spaced = [c for c in chunks if c[:1] != _JOINED and c.split() == [c]]
         # One call for many words: a line break between two is always a token of its own.
-        for k in range(0, len(words), 1000):
-            part = words[k:k + 1000]
-            ids = np.array(self.tokenizer.encode("\n ".join(["", *part]), add_special_tokens=False).ids, "<u4")
-            cuts = np.append(np.flatnonzero(ids == self.line[0]), len(ids))
-            data = ids.tobytes()
-            found.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist()))
+        for words, between in ((joined, "\n"), (spaced, "\n ")):
+            parts = [words[k:k + 100] for k in range(0, len(words), 100)]
+            texts = [between.join(["", *part]).replace(_JOINED, "") for part in parts]
+            for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(encoded.ids, "<u4")
+                cuts = np.append(np.flatnonzero(ids == self.line[0]), len(ids)).tolist()
+                data = ids.tobytes()
+                found.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(part, cuts[:-1], cuts[1:]))
         for chunk in chunks:
             if chunk not in found:
-                text = chunk[1:] if chunk[:1] == _FIRST else " " + chunk
+                text = chunk[1:] if chunk[:1] == _JOINED else " " + chunk
                 found[chunk] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return [found[chunk] for chunk in chunks]
 
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """Chunks that the vocabulary never joins into one token."""
+        if _SPACE_RUN.search(text):
+            # White space before a space belongs to one token run with it, so no cut there.
+            return _BEFORE_SPACE.split(_JOINED + text)
+        if not _STOP_AFTER_SIGN.search(text):
+            # After a letter or digit a stop stands alone; cut off, it leaves fewer different words.
+            text = text.replace("\n", f" {_JOINED}\n {_JOINED}")
+            text = text.replace(". ", f" {_JOINED}. ").replace(", ", f" {_JOINED}, ")
+        return (_JOINED + text).split(" ")
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            text = _FIRST + (text or "")
-            # White space before a space belongs to one token run with it, so no cut there.
-            split.append(_BEFORE_SPACE.split(text) if _AFTER_SPACE.search(text) else text.split(" "))
-        return self.chunks.encode(split)
+        return self.chunks.encode([self._split(text or "") for text in texts])
 
 
 _encoders: dict[str, TextEncoder] = {}
