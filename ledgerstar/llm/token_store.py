@@ -32,8 +32,9 @@ CHUNKS = ("part int, chunk int, start long, n_ids long, doc_ids array<long>, siz
           "plane_ends array<long>, planes binary")
 #: Begins a chunk that no space stands before; no text can hold it.
 _JOINED = "\ud800"
-_SPACE_RUN = re.compile(r"\s[ \n]|\n\s")
-_STOP_AFTER_SIGN = re.compile(r"[\W_][.,][ \n]")
+_SPACE_RUNS = ("  ", " \n", "\n ", "\n\n")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+_STOP_AFTER_SIGN = re.compile(r"[.,](?<=[\W_][.,])[ \n]")
 _BEFORE_SPACE = re.compile(r"(?<=\S) ")
 
 
@@ -87,7 +88,7 @@ class TextEncoder:
     @staticmethod
     def _split(text: str) -> list[str]:
         """Chunks that the vocabulary never joins into one token."""
-        if _SPACE_RUN.search(text):
+        if any(run in text for run in _SPACE_RUNS) or _OTHER_SPACE.search(text):
             # White space before a space belongs to one token run with it, so no cut there.
             return _BEFORE_SPACE.split(_JOINED + text)
         if not _STOP_AFTER_SIGN.search(text):
