@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import delivery, history, load, quality, star, storage
+from .operators import delivery, history, load, merge, quality, star, storage
 from .plans import (approx, baskets, catalog, concentration, customers, identity, models, pricing,
-                    reports, sales)
+                    reports, restatement, sales)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
 from .session import fresh_store_path, source_store_path
@@ -455,6 +455,17 @@ def merge_dimensions_from_delivery(spark: SparkSession, folder: str) -> DataFram
     return stored.select("entity", "key", "name", "class", "source")
 
 
+def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later delivery into the stored tables by key, and list the merged lines."""
+    root = source_store_path(spark, "merged_star", folder)
+    return star.joined_lines(merge.merge_delivery(_lines(spark, folder), _raw(spark, folder), root))
+
+
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month's revenue was believed to be at the end of every later month."""
+    return restatement.revenue_as_known(_lines(spark, folder), _raw(spark, folder))
+
+
 def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.correction_diff(_lines(spark, folder), _raw(spark, folder))
 

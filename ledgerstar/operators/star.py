@@ -101,6 +101,17 @@ def build_star(order_lines: DataFrame, collapse_copies: bool = True) -> Star:
                 extract_orders(order_lines), items)
 
 
+def joined_lines(tables: Star) -> DataFrame:
+    """One row per order item with its order's header, that order's customer and its product."""
+    return (tables.order_items
+            .join(tables.orders, "order_id", "left")
+            .join(tables.customers, "customer_id", "left")
+            .join(tables.products, "product_id", "left")
+            .select("row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id",
+                    *CUSTOMER_ATTRIBUTES, "city", "state", "postal_code", "region", "product_id",
+                    "category", "sub_category", "product_name", "sales", "quantity", "discount", "profit"))
+
+
 def order_totals(order_lines: DataFrame, header: Sequence[str] = ORDER_HEADER) -> DataFrame:
     """Per order: its header columns plus lines, units, value (sum sales), profit.
 
