@@ -28,7 +28,7 @@ from .chunks import ChunkIds
 
 END = "</w>"
 #: Later than any merge; most pairs whose compatibility is remembered.
-NEVER, PAIRS = 1 << 60, 500_000
+NEVER, PAIRS = 1 << 60, 200_000
 #: Stands for END inside the automaton: a character that no byte is written as.
 _MARK = "\n"
 
@@ -170,6 +170,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     def run(batches):
+        pa.default_memory_pool().release_unused()  # what earlier steps left in a reused worker
         codec = _codec(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):

@@ -14,7 +14,7 @@ class ChunkIds:
     bounds memory and changes no result.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self.encode_new, self.limit = encode_new, limit
         self.known: dict[str, bytes] = {}
 
