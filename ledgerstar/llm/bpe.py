@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -24,11 +25,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .chunks import ChunkIds
+from .chunks import ChunkIds, word_cuts
+from .words import text_blocks
 
 END = "</w>"
 #: Later than any merge; most pairs whose compatibility is remembered.
 NEVER, PAIRS = 1 << 60, 200_000
+#: Text that is encoded at a time.
+TEXT_BYTES = 2 << 20
 #: Stands for END inside the automaton: a character that no byte is written as.
 _MARK = "\n"
 
@@ -139,9 +143,11 @@ class BytePairCodec:
             found.append(np.array(ids, "<u4").tobytes())
         return found
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit integers."""
-        return self.chunks.encode([(text or "").replace("\n", " ").split(" ") for text in texts])
+    def encode(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The ids of every text as little-endian unsigned 32-bit integers, some texts at a time."""
+        marks = [mark.encode() for mark in self.special]
+        for _, data, offsets in text_blocks(texts, TEXT_BYTES):
+            yield self.chunks.encode(data, offsets, word_cuts(data, offsets, marks))
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' texts with a space between each two, in UTF-8."""
@@ -173,11 +179,11 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
         pa.default_memory_pool().release_unused()  # what earlier steps left in a reused worker
         codec = _codec(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = codec.encode(part["text"].to_pylist())
+            done = 0
+            for ids in codec.encode(batch["text"]):
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(ids, pa.binary()),
+                    [batch["doc_id"].slice(done, len(ids)), pa.array(ids, pa.binary()),
                      pa.array([codec.decode(i) for i in ids], pa.binary()).cast(pa.string())],
                     ["doc_id", "ids", "decoded"])
+                done += len(ids)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -25,17 +25,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .chunks import ChunkIds
+from .chunks import ChunkIds, word_cuts
+from .words import text_blocks
 
 BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 20
 CHUNKS = ("part int, chunk int, start long, n_ids long, doc_ids array<long>, sizes array<long>, "
           "plane_ends array<long>, planes binary")
-#: Begins a chunk that no space stands before; no text can hold it.
-_JOINED = "\ud800"
-_SPACE_RUNS = ("  ", " \n", "\n ", "\n\n")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-_STOP_AFTER_SIGN = re.compile(r"[.,](?<=[\W_][.,])[ \n]")
-_BEFORE_SPACE = re.compile(r"(?<=\S) ")
+#: Text that is encoded at a time.
+TEXT_BYTES = 8 << 20
+_WORD = re.compile(r" ?\S+")
 
 
 def pack_planes(ids: np.ndarray) -> tuple[list[int], bytes]:
@@ -63,43 +61,30 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.marks = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.chunks = ChunkIds(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         found: dict[str, bytes] = {}
-        joined = [c for c in chunks if c[:1] == _JOINED and c[1:].split() == [c[1:]]]
-        spaced = [c for c in chunks if c[:1] != _JOINED and c.split() == [c]]
         # One call for many words: a line break between two is always a token of its own.
-        for words, between in ((joined, "\n"), (spaced, "\n ")):
-            parts = [words[k:k + 100] for k in range(0, len(words), 100)]
-            texts = [between.join(["", *part]).replace(_JOINED, "") for part in parts]
-            for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array(encoded.ids, "<u4")
-                cuts = np.append(np.flatnonzero(ids == self.line[0]), len(ids)).tolist()
-                data = ids.tobytes()
-                found.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(part, cuts[:-1], cuts[1:]))
+        words = [c for c in chunks if _WORD.fullmatch(c)]
+        parts = [words[k:k + 100] for k in range(0, len(words), 100)]
+        texts = ["\n".join(["", *part]) for part in parts]
+        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            cuts = np.append(np.flatnonzero(ids == self.line[0]), len(ids)).tolist()
+            data = ids.tobytes()
+            found.update((w, data[4 * a + 4:4 * b]) for w, a, b in zip(part, cuts[:-1], cuts[1:]))
         for chunk in chunks:
             if chunk not in found:
-                text = chunk[1:] if chunk[:1] == _JOINED else " " + chunk
-                found[chunk] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                found[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         return [found[chunk] for chunk in chunks]
 
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        """Chunks that the vocabulary never joins into one token."""
-        if any(run in text for run in _SPACE_RUNS) or _OTHER_SPACE.search(text):
-            # White space before a space belongs to one token run with it, so no cut there.
-            return _BEFORE_SPACE.split(_JOINED + text)
-        if not _STOP_AFTER_SIGN.search(text):
-            # After a letter or digit a stop stands alone; cut off, it leaves fewer different words.
-            text = text.replace("\n", f" {_JOINED}\n {_JOINED}")
-            text = text.replace(". ", f" {_JOINED}. ").replace(", ", f" {_JOINED}, ")
-        return (_JOINED + text).split(" ")
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
-        return self.chunks.encode([self._split(text or "") for text in texts])
+        for _, data, offsets in text_blocks(texts, TEXT_BYTES):
+            yield from self.chunks.encode(data, offsets, word_cuts(data, offsets, self.marks))
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -132,15 +117,13 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | N
             _encoders[name] = TextEncoder(name)
         part, chunk, start, held, docs_held, ids_held = TaskContext.get().partitionId(), 0, 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), _encoders[name].encode(rows["text"].to_pylist())):
-                    docs_held.append(doc_id)
-                    ids_held.append(ids + end)
-                    held += len(ids) // 4 + 1
-                    if held >= CHUNK_IDS:
-                        yield _chunk(part, chunk, start, docs_held, ids_held)
-                        chunk, start, held, docs_held, ids_held = chunk + 1, start + held, 0, [], []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoders[name].encode(batch["text"])):
+                docs_held.append(doc_id)
+                ids_held.append(ids + end)
+                held += len(ids) // 4 + 1
+                if held >= CHUNK_IDS:
+                    yield _chunk(part, chunk, start, docs_held, ids_held)
+                    chunk, start, held, docs_held, ids_held = chunk + 1, start + held, 0, [], []
         if docs_held:
             yield _chunk(part, chunk, start, docs_held, ids_held)
 
