@@ -172,3 +172,16 @@ SELECT cu.customer_id, CAST(cu.cohort_year AS INT) AS cohort_year,
            AS projected_revenue
 FROM cu LEFT JOIN ret ON cu.cohort_year = ret.cohort_year
 """
+
+CUSTOMER_HISTORY_VERSIONS = """
+WITH lines AS (SELECT DISTINCT row_id, customer_id, customer_name, segment, order_date
+               FROM order_lines WHERE customer_id IS NOT NULL),
+seen AS (SELECT *, ROW_NUMBER() OVER w AS place, LAG(customer_name) OVER w AS name_before,
+                LAG(segment) OVER w AS segment_before
+         FROM lines WINDOW w AS (PARTITION BY customer_id ORDER BY order_date NULLS FIRST, row_id))
+SELECT customer_id, ROW_NUMBER() OVER w AS version, customer_name, segment, order_date AS valid_from,
+       LEAD(order_date) OVER w AS valid_to, LEAD(row_id) OVER w IS NULL AS is_current
+FROM seen
+WHERE place = 1 OR customer_name IS DISTINCT FROM name_before OR segment IS DISTINCT FROM segment_before
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date NULLS FIRST, row_id)
+"""

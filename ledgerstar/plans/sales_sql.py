@@ -258,3 +258,15 @@ checks AS (
          CAST(SUM(one_time) + SUM(rep) AS DECIMAL(38, 4)) FROM s)
 SELECT check_name, expected, actual, COALESCE(expected = actual, false) AS ok FROM checks
 """
+
+DISCOUNT_MARGIN_SLOPE = """
+WITH lines AS (SELECT DISTINCT row_id, product_id, sub_category, discount, sales, profit FROM order_lines),
+products AS (SELECT product_id, ARG_MIN(ROW(sub_category), row_id)[1] AS sub_category
+             FROM lines WHERE product_id IS NOT NULL GROUP BY product_id),
+points AS (SELECT p.sub_category, l.discount AS x, CAST(l.profit AS DOUBLE) / CAST(l.sales AS DOUBLE) AS y
+           FROM lines l JOIN products p ON l.product_id = p.product_id
+           WHERE l.sales <> 0 AND l.profit IS NOT NULL)
+SELECT sub_category, COUNT(*) AS lines, REGR_SLOPE(y, x) AS slope, REGR_INTERCEPT(y, x) AS intercept,
+       REGR_R2(y, x) AS r2
+FROM points GROUP BY sub_category HAVING COUNT(DISTINCT x) >= 2
+"""
