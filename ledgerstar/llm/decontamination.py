@@ -32,7 +32,7 @@ FOUND = "doc_id long, item_id long, score double, question_overlap double, answe
 def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     values = byte_values(WHITESPACE + PUNCTUATION)
     for row, data, offsets in text_blocks(pc.utf8_lower(column.cast(pa.large_string()))):
-        yield row, *hash_words(data, offsets, values)
+        yield row, *hash_words(data, offsets, values, unspaced=True)
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -48,11 +48,12 @@ class ItemIndex:
         self.ids, self.runs, found = [], [], []
         parts = [list(self._rows([row[k] or "" for row in items])) for k in (1, 2)]
         for (item_id, _, _), question, answer in zip(items, *parts):
-            if len(question) + len(answer) >= RUN_WORDS:
+            if len(question) + len(answer):
                 self.ids.append(item_id)
                 found.append(np.concatenate([question, answer]))
-                self.runs.append([np.unique(hash_shingles(p, np.array([0, len(p)]), min(RUN_WORDS, max(len(p), 1)))[0])
-                                  for p in (question, answer)])
+                sizes = [min(RUN_WORDS, max(len(p), 1)) for p in (question, answer)]
+                self.runs.append([(size, np.unique(hash_shingles(p, np.array([0, len(p)]), size)[0]))
+                                  for size, p in zip(sizes, (question, answer))])
         lengths = np.array([len(x) for x in found] or [1])
         self.half = int(lengths.max())
         owner = np.repeat(np.arange(len(found)), lengths[:len(found)])
@@ -129,7 +130,7 @@ class ItemIndex:
         span = np.array([0, len(words)])
         for item in np.flatnonzero(scores >= self.least_score):
             shares = []
-            for runs, size in zip(self.runs[item], (RUN_WORDS, RUN_WORDS)):
+            for size, runs in self.runs[item]:
                 here = hash_shingles(words, span, size)[0]
                 shares.append(float(np.isin(runs, here).mean()) if len(runs) else 1.0)
             if min(shares) >= self.least_overlap:
@@ -160,8 +161,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, leas
     ``docs``: doc_id, text; ``items``: item_id, question, answer. ``least_score``
     is a share of the item's own BM25 score, ``least_overlap`` a share of the
     three-word runs of the question and of the answer (a shorter part is one
-    run). Null and empty texts hold nothing; items of fewer than three words or
-    without an id are left out; repeated rows are each searched, so they repeat.
+    run, found wherever its words stand together). Characters of scripts without
+    spaces count as words. Null and empty texts hold nothing; items without words
+    or without an id are left out; repeated rows are each searched, so they repeat.
     """
     def searching(index: ItemIndex):
         def run(batches):

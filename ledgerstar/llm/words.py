@@ -41,6 +41,9 @@ WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: All ASCII characters that are neither letters nor digits.
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
+#: First two bytes of the characters of Thai, Lao and Tibetan, Burmese, Khmer, kana and Chinese, and rare Chinese.
+_UNSPACED = np.array([(0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0B3)])
+
 _powers = [np.empty(0, np.uint64), np.empty(0, np.uint64)]
 
 
@@ -76,13 +79,16 @@ def text_blocks(column: pa.Array, block: int = BLOCK_BYTES) -> Iterator[tuple[in
 class Words:
     """The words of a block of texts: where each begins and ends, and hashes of any stretch."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, values: np.ndarray, longest: int | None = None):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, values: np.ndarray, longest: int | None = None,
+                 unspaced: bool = False):
         self.powers, self.inverses = _power_tables(len(data) + 1)
         own = values[data]
         inside = own != 0
         opens = np.ones(len(data), bool)
         np.logical_not(inside[:-1], out=opens[1:])
         opens[offsets[:-1][offsets[:-1] < len(data)]] = True
+        if unspaced and data.max(initial=0) >= 0xE0:
+            self._part(data, opens)
         if longest:
             self._cut(data, inside, opens, longest)
         closes = np.ones(len(data), bool)
@@ -92,6 +98,17 @@ class Words:
         self.running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own)))
         self.bounds = np.searchsorted(self.first, offsets)
 
+    @staticmethod
+    def _part(data: np.ndarray, opens: np.ndarray) -> None:
+        """Make a word of every character of the scripts that put no spaces between words."""
+        at = np.flatnonzero(data >= 0xE0)
+        begins = data[at].astype(np.int64) << 8 | data[at + 1]
+        place = np.searchsorted(_UNSPACED[:, 0], begins, "right") - 1
+        at = at[(place >= 0) & (begins <= _UNSPACED[place, 1])]
+        after = at + 3 + (data[at] >= 0xF0)
+        opens[at] = True
+        opens[after[after < len(data)]] = True
+
     @staticmethod
     def _cut(data: np.ndarray, inside: np.ndarray, opens: np.ndarray, longest: int) -> None:
         """Begin a new word wherever one would be longer than ``longest`` bytes, between characters."""
@@ -111,12 +128,13 @@ class Words:
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray,
-               beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+               beginnings: tuple[int, ...] = (), unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin and end among them.
 
     With ``beginnings``, every word is followed by the hashes of its first so many bytes.
+    With ``unspaced``, characters of scripts without spaces are words.
     """
-    words = Words(data, offsets, values)
+    words = Words(data, offsets, values, unspaced=unspaced)
     if not beginnings:
         return words.hashes(words.first, words.end), words.bounds
     ends = np.column_stack([words.end, *(np.minimum(words.end, words.first + n) for n in beginnings)]).ravel()

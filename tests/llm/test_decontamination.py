@@ -46,3 +46,23 @@ def test_clean_rows_stay_whole(spark):
 def test_empty_benchmark_keeps_everything(spark):
     docs = documents(spark, ["one two three"])
     assert without_leaks(docs, benchmark_items(_benchmark(spark).where("false"))).count() == 2
+
+
+def test_whole_copies_of_short_items_are_found(spark):
+    words = [f"quiz{n}x{k}" for n in range(12) for k in range(n)]
+    items = {n: " ".join(w for w in words if w.startswith(f"quiz{n}x")) for n in range(1, 12)}
+    items |= {20: "富士山の高さは何メートルですか", 21: prose(907, 40)}
+    texts = [prose(k, 150) for k in range(22)]
+    for k, item in items.items():
+        texts[k] = f"{prose(k, 70)} {item} {prose(50 + k, 70)}"
+    texts[20] = f"次の問いに答えなさい。{items[20]}。三千七百七十六です"
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark_items(benchmark)).collect()} == {(k, k) for k in items}
+
+
+def test_answers_of_one_word_are_found(spark):
+    items = spark.createDataFrame([(1, "Who built the old stone bridge?", "Marguerite")],
+                                  "item_id long, question string, answer string")
+    docs = documents(spark, ["Who built the old stone bridge? Marguerite.", "Who built the old stone bridge? Nobody."])
+    assert [r.doc_id for r in find_leaks(docs, items).collect()] == [0]
