@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.bpe import encode_and_decode
 from ledgerstar.llm.decontamination import benchmark_items, without_leaks
-from ledgerstar.llm.jaccard_join import jaccard_classes
+from ledgerstar.llm.jaccard_join import without_near_copies
 from ledgerstar.llm.quality import keep_good
 from ledgerstar.llm.toxicity import without_toxic
 from ledgerstar.session import fresh_store_path
@@ -31,9 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each class that shares 80% of its 5-word runs."""
-    kept = jaccard_classes(docs, words=5, percent=80).where(
-        F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return without_near_copies(docs, words=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

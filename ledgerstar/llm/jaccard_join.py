@@ -129,6 +129,22 @@ def _family_links(words: int, percent: int):
     return run
 
 
+def without_near_copies(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
+    """One row of ``docs``, all columns, for each class of ``jaccard_classes``: that with the smallest doc_id.
+
+    Rows that share a doc_id are one document, whose longest text counts. A row
+    without a doc_id is told apart by its text and comes after those with one: it
+    stays unless a row that stays is similar, or has no doc_id and the same text.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), made).alias("doc_id"), "text", F.struct("*").alias("row"))
+    if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        longest = F.struct(F.coalesce(F.octet_length("text"), F.lit(-1)), F.xxhash64("text"))
+        rows = rows.groupBy("doc_id").agg(F.max_by("row", longest).alias("row")).select("doc_id", "row.text", "row")
+    kept = jaccard_classes(rows, words, percent).where("doc_id = component_id").select("doc_id")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
+
+
 def jaccard_classes(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text, any others).
 

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from ledgerstar.llm import jaccard_join
 from ledgerstar.llm.jaccard_join import jaccard_classes, spanning_links
 
@@ -49,6 +50,18 @@ def test_classes_equal_brute_force(spark, monkeypatch, slice_ngrams):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_one_row_stays_of_each_class(spark):
+    alone, near = prose(30), _near_copies(31, 3)
+    rows = [(1, near[0]), (2, near[1]), (3, alone), (3, alone), (4, None), (4, prose(32)), (5, ""), (6, ""),
+            (None, near[2]), (None, prose(33)), (None, prose(33)), (None, prose(34)), (None, None)]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, row string")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, near[0]), (3, alone), (4, prose(32)), (5, ""), (6, ""), (None, prose(33)), (None, prose(34)), (None, None)],
+        key=str)
+
+
 def test_no_rows(spark):
     assert jaccard_classes(documents(spark, []).where("false")).collect() == []
 
