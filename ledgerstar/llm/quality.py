@@ -124,7 +124,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """The rows of ``docs``, all columns, that score at least ``least_score``."""
+    """The rows of ``docs``, all columns, that score at least ``least_score``.
+
+    That is less than ``score_quality`` asks to predict a good text: a good text
+    lost is lost for all later use, and those just below 0.5 are mostly good.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     model = fit(_statistics(docs).where(~held_out("doc_id", 3, 1)), labels)
 

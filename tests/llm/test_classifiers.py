@@ -32,6 +32,9 @@ def test_quality_separates_held_out_texts(spark):
     assert sum(r.predicted == int(r.doc_id % 3 != 0) for r in unseen) >= 0.95 * len(unseen)
     kept = keep_good(docs, labels)
     assert kept.schema == docs.schema
+    stay = sorted(str(r.doc_id) for r in kept.collect())
+    assert stay == sorted(str(r.doc_id) for r in rows if r.score >= 0.3)
+    assert sum(str(r.doc_id) in stay for r in unseen if r.doc_id % 3 == 0) <= 0.05 * len(unseen)
     assert {r.score for r in score_quality(docs, labels.where("false")).collect()} == {0.5}
 
 
