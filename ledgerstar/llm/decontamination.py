@@ -25,6 +25,8 @@ from .words import PUNCTUATION, WHITESPACE, byte_values, hash_shingles, hash_wor
 #: Items that one index holds; a larger benchmark is searched in several passes.
 ITEMS_PER_PASS = 20_000
 BLOCK_ITEMS, RUN_WORDS = 16, 3
+#: Words from which an item with one word changed is still the same item.
+EDITABLE_WORDS = 12
 K1, B = 1.2, 0.75
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -40,29 +42,68 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+#: An item: its id, the words of its question and those of its answer.
+Item = tuple[int, np.ndarray, np.ndarray]
+
+
+def _items(rows: list[tuple[int, str, str]]) -> list[Item]:
+    """The items that have words."""
+    parts = []
+    for k in (1, 2):
+        column = pa.array([row[k] or "" for row in rows], pa.large_string())
+        parts.append([words[a:b] for _, words, bounds in _words(column) for a, b in zip(bounds[:-1], bounds[1:])])
+    return [(row[0], *both) for row, *both in zip(rows, *parts) if len(both[0]) + len(both[1])]
+
+
+class Benchmark:
+    """Lengths and document frequencies over all items, however many indexes hold them."""
+
+    def __init__(self, items: list[Item]):
+        lengths = np.array([len(question) + len(answer) for _, question, answer in items] or [1])
+        self.size, self.longest, self.mean_length = len(items), int(lengths.max()), float(lengths.mean())
+        self.terms, self.df = np.unique(np.concatenate(
+            [np.unique(np.concatenate(parts)) for _, *parts in items] or [np.empty(0, np.uint64)]), return_counts=True)
+
+
+def _stretch(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """The words of ``passage`` where most words of the item stand as far apart as in the item, and two on each side."""
+    terms, place = np.unique(item, return_index=True)
+    term = np.minimum(np.searchsorted(terms, passage), len(terms) - 1)
+    at = np.flatnonzero(terms[term] == passage)
+    start = int(np.bincount(at - place[term[at]] + len(item)).argmax()) - len(item)
+    return passage[max(0, start - 2):max(0, start + len(item) + 2)]
+
+
+def _word_share(part: np.ndarray, other: np.ndarray, stretch: np.ndarray) -> float:
+    """Share of a part's words that ``stretch`` holds besides those of the item's other part."""
+    terms, often = np.unique(part, return_counts=True)
+    here, there = ((words[:, None] == terms).sum(axis=0) for words in (stretch, other))
+    return float(np.clip(here - there, 0, often).sum() / len(part))
+
+
 class ItemIndex:
     """Inverted index of benchmark items with impacts bounded by term and by block."""
 
-    def __init__(self, items: list[tuple[int, str, str]], least_score: float, least_overlap: float):
+    def __init__(self, items: list[Item], benchmark: Benchmark, least_score: float, least_overlap: float):
         self.least_score, self.least_overlap = least_score, least_overlap
-        self.ids, self.runs, found = [], [], []
-        parts = [list(self._rows([row[k] or "" for row in items])) for k in (1, 2)]
-        for (item_id, _, _), question, answer in zip(items, *parts):
-            if len(question) + len(answer):
-                self.ids.append(item_id)
-                found.append(np.concatenate([question, answer]))
-                sizes = [min(RUN_WORDS, max(len(p), 1)) for p in (question, answer)]
-                self.runs.append([(size, np.unique(hash_shingles(p, np.array([0, len(p)]), size)[0]))
-                                  for size, p in zip(sizes, (question, answer))])
+        self.ids, self.parts, self.runs, found = [], [], [], []
+        for item_id, *parts in items:
+            self.ids.append(item_id)
+            self.parts.append(parts)
+            found.append(np.concatenate(parts))
+            sizes = [min(RUN_WORDS, max(len(p), 1)) for p in parts]
+            self.runs.append([(size, np.unique(hash_shingles(p, np.array([0, len(p)]), size)[0]))
+                              for size, p in zip(sizes, parts)])
         lengths = np.array([len(x) for x in found] or [1])
-        self.half = int(lengths.max())
+        self.half = benchmark.longest
         owner = np.repeat(np.arange(len(found)), lengths[:len(found)])
         self.terms, term = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_inverse=True)
         pairs, tf = np.unique(term * np.int64(len(found) or 1) + owner, return_counts=True)
         term, self.items = pairs // (len(found) or 1), pairs % (len(found) or 1)
         df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log1p((len(found) - df + 0.5) / (df + 0.5))
-        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.items] / lengths.mean()))
+        whole = benchmark.df[np.searchsorted(benchmark.terms, self.terms)]
+        idf = np.log1p((benchmark.size - whole + 0.5) / (whole + 0.5))
+        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.items] / benchmark.mean_length))
         self.impacts = impact / np.bincount(self.items, impact)[self.items]
         self.starts = np.concatenate(([0], np.cumsum(df)))
         # Terms of many items cannot make an item pass alone: their sum is a constant of the first bound.
@@ -80,11 +121,6 @@ class ItemIndex:
         self.likely = np.zeros(1 << 16, bool)
         self.likely[self.terms >> np.uint64(48)] = True
 
-    @staticmethod
-    def _rows(texts: list[str]) -> Iterator[np.ndarray]:
-        for _, words, bounds in _words(pa.array(texts, pa.large_string())):
-            yield from (words[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
-
     def known_terms(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the words that the index knows, and their terms."""
         at = np.flatnonzero(self.likely[words >> np.uint64(48)])
@@ -130,9 +166,15 @@ class ItemIndex:
         span = np.array([0, len(words)])
         for item in np.flatnonzero(scores >= self.least_score):
             shares = []
-            for size, runs in self.runs[item]:
+            parts = self.parts[item]
+            for (size, runs), part, other in zip(self.runs[item], parts, parts[::-1]):
                 here = hash_shingles(words, span, size)[0]
-                shares.append(float(np.isin(runs, here).mean()) if len(runs) else 1.0)
+                share = float(np.isin(runs, here).mean()) if len(runs) else 1.0
+                # One changed word breaks up to three runs, which can be most of a short part's.
+                if (share < self.least_overlap and len(part) + len(other) >= EDITABLE_WORDS
+                        and len(runs) - RUN_WORDS < self.least_overlap * len(runs)):
+                    share = max(share, _word_share(part, other, _stretch(np.concatenate(parts), words)))
+                shares.append(share)
             if min(shares) >= self.least_overlap:
                 yield int(item), min(1.0, float(scores[item])), *shares
 
@@ -140,10 +182,11 @@ class ItemIndex:
 def _indexes(items: DataFrame, least_score: float, least_overlap: float) -> Iterator[ItemIndex]:
     known = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id IS NOT NULL").distinct()
     passes = max(1, -(-known.count() // (ITEMS_PER_PASS // 2)))
-    for k in range(passes):
-        part = known.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
-        yield ItemIndex([tuple(r) for r in part.orderBy("item_id", "question", "answer").collect()],
-                        least_score, least_overlap)
+    groups = [_items([tuple(r) for r in known.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy(
+        "item_id", "question", "answer").collect()]) for k in range(passes)]
+    benchmark = Benchmark([item for group in groups for item in group])
+    for group in groups:
+        yield ItemIndex(group, benchmark, least_score, least_overlap)
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -160,7 +203,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, leas
 
     ``docs``: doc_id, text; ``items``: item_id, question, answer. ``least_score``
     is a share of the item's own BM25 score, ``least_overlap`` a share of the
-    three-word runs of the question and of the answer (a shorter part is one
+    three-word runs of the question and of the answer, or of the words of a part
+    with so few runs that one changed word would decide (a shorter part is one
     run, found wherever its words stand together). Characters of scripts without
     spaces count as words. Null and empty texts hold nothing; items without words
     or without an id are left out; repeated rows are each searched, so they repeat.

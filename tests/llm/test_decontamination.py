@@ -34,6 +34,16 @@ def test_planted_items_are_found(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in again} == planted
 
 
+def test_scores_do_not_depend_on_passes(spark, monkeypatch):
+    copy = prose(110, 22).split()
+    docs = documents(spark, [" ".join([*copy[:6], "other", *copy[7:]])])
+    items = benchmark_items(_benchmark(spark))
+    figures = lambda: [(r.item_id, round(r.score, 9)) for r in find_leaks(docs, items).collect()]
+    whole = figures()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 20)
+    assert [item for item, _ in whole] == [10] and whole[0][1] < 1 and figures() == whole
+
+
 def test_clean_rows_stay_whole(spark):
     texts, planted = _texts()
     docs = documents(spark, texts)
@@ -61,6 +71,15 @@ def test_whole_copies_of_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark_items(benchmark)).collect()} == {(k, k) for k in items}
 
 
+def test_one_changed_word_does_not_hide_an_item(spark):
+    items = {k: prose(200 + k, 12 + k).split() for k in range(8)}
+    texts = {(k, at): " ".join([prose(k, 50), *words[:at], "otherwise", *words[at + 1:], prose(k + 50, 50)])
+             for k, words in items.items() for at in range(len(words))}
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = find_leaks(documents(spark, list(texts.values())), benchmark_items(benchmark)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, k) for n, (k, _) in enumerate(texts)}
+
+
 def test_answers_of_one_word_are_found(spark):
     items = spark.createDataFrame([(1, "Who built the old stone bridge?", "Marguerite")],
                                   "item_id long, question string, answer string")
