@@ -35,6 +35,8 @@ _SPACES = str.maketrans({chr(b): " " for b in _NO_LETTERS})
 class LanguageModel(Segmentations):
     """States are a word's probability so far in each language."""
 
+    part_bytes = 256
+
     def __init__(self, languages: list[str], pieces: list[str], probabilities: np.ndarray):
         super().__init__(pieces, byte_values(_NO_LETTERS))
         self.languages, self.probabilities = languages, probabilities

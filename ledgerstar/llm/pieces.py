@@ -18,8 +18,6 @@ from .words import Words, hash_words, text_blocks
 
 #: How a word begins in the vocabulary.
 WORD_START = "▁"
-#: Bytes after which a word without a break is cut into several.
-LONGEST_WORD = 256
 BLOCK_BYTES = 3 << 20
 
 
@@ -74,6 +72,9 @@ class PieceTable:
 class Segmentations:
     """A dynamic program over prefixes: subclasses say how states start, grow and meet."""
 
+    #: Bytes after which a word without a break is cut into several, if at all.
+    part_bytes: int | None = None
+
     def __init__(self, pieces: list[str], values: np.ndarray):
         self.values, self.table = values, PieceTable(pieces, values)
 
@@ -125,7 +126,7 @@ class Segmentations:
     def run(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For blocks of texts: states of the distinct words, each word's place there, texts' bounds."""
         for _, data, offsets in text_blocks(column, BLOCK_BYTES):
-            words = Words(data, offsets, self.values, LONGEST_WORD)
+            words = Words(data, offsets, self.values, self.part_bytes)
             _, one, place = np.unique(words.hashes(words.first, words.end), return_index=True, return_inverse=True)
             sizes = (words.end - words.first)[one]
             order = np.argsort(-sizes, kind="stable")

@@ -3,7 +3,8 @@
 A word's best segmentation is the one with the largest sum of piece scores.
 The forward pass of that search needs only the best score and its number of
 pieces at every prefix, so the distinct words of a block are put in a trie,
-every shared prefix is scored once, and the trie's ends keep the counts.
+every shared prefix is scored once, and the trie's ends keep the counts. Long
+words, which share little, are followed one by one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pieces import Segmentations, load_pieces
-from .words import WHITESPACE, byte_values
+from .words import WHITESPACE, Words, byte_values
+
+#: Bytes of the longest word in the trie, and bytes of a longer one that are searched for pieces at once.
+LONGEST_WORD, STEP_BYTES = 256, 1 << 16
 
 
 def zipf_scores(n: int) -> np.ndarray:
@@ -46,6 +50,48 @@ class TokenCounter(Segmentations):
         better = (others[:, 0] > now[:, 0]) | (others[:, 0] == now[:, 0]) & (others[:, 1] < now[:, 1])
         states[rows[better]] = others[better]
 
+    def _ends(self, words, first, sizes):
+        longer = int(np.searchsorted(-sizes, -LONGEST_WORD, "left"))
+        followed = [self._follow(words, int(a), int(n)) for a, n in zip(first[:longer], sizes[:longer])]
+        return np.concatenate([np.reshape(followed, (-1, 2)), super()._ends(words, first[longer:], sizes[longer:])])
+
+    def _pieces(self, words: Words, first: int, start: int, stop: int) -> Iterator[tuple[int, int, float]]:
+        """(end, size, score) of the pieces that end after ``start`` and up to ``stop`` in the word, by their ends."""
+        found = []
+        for size in range(1, min(stop, self.table.longest) + 1):
+            begins = np.arange(max(0 if self.table.alone is not None else 1, start + 1 - size), stop + 1 - size)
+            hit, piece = self.table.find(words, first + begins, size, False)
+            found.append((begins[hit] + size, np.full(len(hit), size), self.scores[piece]))
+        ends, sizes, scores = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0)] * 3
+        order = np.argsort(ends, kind="stable")
+        return zip(ends[order].tolist(), sizes[order].tolist(), scores[order].tolist())
+
+    def _follow(self, words: Words, first: int, length: int) -> tuple[float, int]:
+        """The state at the end of one word, with only the states that a piece can reach back to."""
+        states = [tuple(self.start(self.table.alone is not None).tolist())]
+        opening = {}
+        for size in range(1, min(length, self.table.longest) + 1):
+            _, piece = self.table.find(words, np.array([first]), size, True)
+            if len(piece):
+                opening[size] = float(self.scores[piece[0]]), 1.0
+        for start in range(0, length, STEP_BYTES):
+            stop = min(start + STEP_BYTES, length)
+            pieces = self._pieces(words, first, start, stop)
+            end, size, own = next(pieces, (0, 0, 0.0))
+            for at in range(start + 1, stop + 1):
+                score, tokens = states[-1]
+                score, tokens = score + self.byte_score, tokens + 1
+                if at in opening and (opening[at][0], -1.0) > (score, -tokens):
+                    score, tokens = opening[at]
+                while end == at:
+                    before, n = states[-size]
+                    if before + own > score or before + own == score and n + 1 < tokens:
+                        score, tokens = before + own, n + 1
+                    end, size, own = next(pieces, (0, 0, 0.0))
+                states.append((score, tokens))
+            del states[:-max(self.table.longest, 1)]
+        return states[-1]
+
     def count(self, column: pa.Array) -> Iterator[np.ndarray]:
         """Words and tokens of every text."""
         for states, place, bounds in self.run(column):
@@ -59,10 +105,10 @@ _counters: dict[str | None, TokenCounter] = {}
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(doc_id, n_words, n_tokens) for every row of ``docs`` (doc_id, text, any others).
 
-    Words stand between ASCII white space; one of more than 256 bytes counts as
-    several. Ties between segmentations go to fewer tokens. Null and empty texts
-    have 0 of both; repeated rows are counted each. ``vocabulary`` is the path of
-    a sentencepiece model (see ``load_pieces``).
+    Words stand between ASCII white space, however long. Ties between segmentations
+    go to fewer tokens. Null and empty texts have 0 of both; repeated rows are
+    counted each. ``vocabulary`` is the path of a sentencepiece model (see
+    ``load_pieces``).
     """
     def run(batches):
         if vocabulary not in _counters:

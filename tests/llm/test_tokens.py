@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerstar.llm import token_store
+from ledgerstar.llm import token_counts, token_store
 from ledgerstar.llm.bpe import encode_and_decode
 from ledgerstar.llm.pieces import WORD_START
 from ledgerstar.llm.token_counts import TokenCounter, count_tokens, zipf_scores
@@ -84,6 +84,18 @@ def test_counts_equal_all_segmentations():
     assert got.tolist() == [_fewest(WORD_START + w, scores, counter.byte_score)[1] for w in words]
 
 
+def test_long_words_are_counted_whole(monkeypatch):
+    pieces = [WORD_START, "a", "b", WORD_START + "a", "ab", "ba", "aba", WORD_START + "ab", "bab", "é", "babba"]
+    counter, pick = TokenCounter(pieces, zipf_scores(len(pieces))), random.Random(3)
+    words = ["".join(pick.choices("abéz", k=n)) for n in (1, 5, 40, 250, 300, 700, 3000)]
+    texts = [f"{w} a {w}" for w in words]
+    monkeypatch.setattr(token_counts, "STEP_BYTES", 100)
+    [(n_words, n_tokens)] = counter.count(pa.array(texts))
+    monkeypatch.setattr(token_counts, "LONGEST_WORD", 10_000)
+    assert n_words.tolist() == [3] * len(texts)
+    assert n_tokens.tolist() == next(counter.count(pa.array(texts)))[1].tolist()
+
+
 def test_counts_of_odd_texts(spark):
     rows = {r.doc_id: r for r in count_tokens(documents(spark, ODD_TEXTS)).collect()}
     assert len(rows) == len(ODD_TEXTS) + 1
