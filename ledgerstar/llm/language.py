@@ -12,6 +12,7 @@ proportion to how much they carry of each word's likelihood.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ TRAINING_TEXTS, ROUNDS = 400, 2
 SMOOTHING, UNKNOWN = 0.1, 1e-5
 #: How likely a word is a quotation from the language that it fits best.
 QUOTED = 0.05
+#: Bytes after which a word without a break is read as several: the probabilities of longer ones come down to 0.
+PART_BYTES = 48
 _NO_LETTERS = WHITESPACE + PUNCTUATION + b"0123456789"
 _SPACES = str.maketrans({chr(b): " " for b in _NO_LETTERS})
 
@@ -35,7 +38,7 @@ _SPACES = str.maketrans({chr(b): " " for b in _NO_LETTERS})
 class LanguageModel(Segmentations):
     """States are a word's probability so far in each language."""
 
-    part_bytes = 256
+    part_bytes = PART_BYTES
 
     def __init__(self, languages: list[str], pieces: list[str], probabilities: np.ndarray):
         super().__init__(pieces, byte_values(_NO_LETTERS))
@@ -72,6 +75,13 @@ class LanguageModel(Segmentations):
                 np.where(letters, share, 0.0))
 
 
+def _parts(text: str) -> Iterator[str]:
+    """The words of letters in ``text``, long ones in parts of about ``PART_BYTES``."""
+    for word in text.lower().translate(_SPACES).split():
+        step = max(1, PART_BYTES * len(word) // len(word.encode()))
+        yield from (word[k:k + step] for k in range(0, len(word), step))
+
+
 def _expected(word: str, often: int, pieces: dict[str, float], longest: int, counts: dict[str, float]) -> None:
     """Add the expected number of each piece in ``often`` occurrences of ``word``."""
     size, found = len(word), []
@@ -123,7 +133,7 @@ def learn_languages(docs: DataFrame, vocabulary: str | None = None) -> LanguageM
         for batch in batches:
             counts: Counter[tuple[str, str]] = Counter()
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
-                counts.update((lang, word[:64]) for word in text.lower().translate(_SPACES).split())
+                counts.update((lang, word) for word in _parts(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
                  pa.array(list(counts.values()), pa.int64())], ["lang", "word", "n"])

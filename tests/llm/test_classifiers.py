@@ -65,3 +65,12 @@ def test_language_of_held_out_texts(spark):
     for k, odd in enumerate(ODD_TEXTS, 120):
         assert (rows[k].lang_pred == "und") == (not any(map(str.isalpha, odd or "")))
     assert {r.lang_pred for r in identify_languages(documents(spark, texts)).collect()} == {"und"}
+
+
+def test_language_of_texts_without_spaces(spark):
+    def text(k):
+        pick = random.Random(k)
+        return "na" * 40 + "".join(pick.choices(SOUNDS["aa" if k % 2 else "bb"], k=400))
+    docs = documents(spark, [text(k) for k in range(60)], {k: "aa" if k % 2 else "bb" for k in range(60)})
+    rows = {r.doc_id: r.lang_pred for r in identify_languages(docs).collect()}
+    assert [rows[k] for k in range(60)] == ["bb", "aa"] * 30
