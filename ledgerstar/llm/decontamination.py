@@ -118,6 +118,7 @@ class ItemIndex:
         self.block_of = (self.items // BLOCK_ITEMS)[first]
         self.block_bound = np.maximum.reduceat(self.impacts, first) if len(first) else np.empty(0)
         self.block_starts = np.searchsorted(term[first], np.arange(len(self.terms) + 1))
+        self.counts, self.block_counts = np.diff(self.starts), np.diff(self.block_starts)
         self.likely = np.zeros(1 << 16, bool)
         self.likely[self.terms >> np.uint64(48)] = True
 
@@ -156,11 +157,11 @@ class ItemIndex:
             yield from ((r, self.ids[item], *found) for (r, item), found in best.items())
 
     def _passage(self, terms: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, float, float, float]]:
-        at = _spread(self.block_starts[terms], np.diff(self.block_starts)[terms])
+        at = _spread(self.block_starts[terms], self.block_counts[terms])
         open_blocks = np.bincount(self.block_of[at], self.block_bound[at]) >= self.least_score
         if not open_blocks.any():
             return
-        at = _spread(self.starts[terms], np.diff(self.starts)[terms])
+        at = _spread(self.starts[terms], self.counts[terms])
         at = at[open_blocks[self.items[at] // BLOCK_ITEMS]]
         scores = np.bincount(self.items[at], self.impacts[at])
         span = np.array([0, len(words)])
