@@ -3,6 +3,8 @@ Parquet tables and returns its result for the whole table."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from .chat import rotate_perspectives
 from .decontamination import benchmark_items, find_leaks
 from .jaccard_join import jaccard_classes
 from .language import identify_languages
+from .manifest import climb, row_digest, write_manifest
 from .neighbours import nearest_neighbours
 from .quality import score_quality
 from .token_counts import count_tokens
@@ -73,3 +76,25 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered from the view of each of its speakers."""
     return rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a manifest of all documents, and check each against it.
+
+    To show that changes are found, a third of the documents are claimed with their
+    text's A-Z in lower case.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, folder, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    docs = docs.select(*columns, F.when(changed, row_digest(*columns[:-1], lowered)).alias("claimed"))
+    manifest = write_manifest(docs, fresh_store_path(spark, "manifest"), columns, "doc_id", "lang", keep=("claimed",))
+    leaves = spark.read.parquet(f"{manifest.path}/leaves")
+    subroots = spark.read.parquet(f"{manifest.path}/subroots").select(
+        F.col("group"), F.lower(F.hex("hash")).alias("subroot"))
+    climbs = climb(spark, manifest, leaves.select("leaf_no", F.coalesce("claimed", "hash").alias("claimed")))
+    return (leaves.join(subroots, leaves["group"].eqNullSafe(subroots["group"])).join(climbs, "leaf_no").select(
+        F.col("key").alias("doc_id"), F.lower(F.hex("hash")).alias("leaf"), "subroot",
+        F.lit(manifest.root).alias("root"), F.col("proof_digest").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == manifest.root).alias("verified")))
