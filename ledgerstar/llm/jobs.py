@@ -12,6 +12,7 @@ from ..session import fresh_store_path
 from ..sources.tables import read_table
 from .bpe import encode_and_decode
 from .chat import rotate_perspectives
+from .collocations import find_collocations
 from .decontamination import benchmark_items, find_leaks
 from .jaccard_join import jaccard_classes
 from .language import identify_languages
@@ -98,3 +99,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("key").alias("doc_id"), F.lower(F.hex("hash")).alias("leaf"), "subroot",
         F.lit(manifest.root).alias("root"), F.col("proof_digest").alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == manifest.root).alias("verified")))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, folder, "documents"))

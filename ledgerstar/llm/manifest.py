@@ -22,6 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+from .ordering import numbered
+
 RUN = 8
 #: A node's number: its level above this many bits, the number of its first leaf below.
 LEVEL_BITS = 48
@@ -68,28 +71,6 @@ def _text(digests: Column) -> Column:
     return F.lower(F.hex(digests))
 
 
-def _numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``leaf_no``: the place of each row in the whole order, from 0.
-
-    Sorted slices are numbered by themselves; only their sizes, a row for each
-    slice, are put together. The slices are checkpointed, so that equal rows keep
-    their places if an executor is lost.
-    """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.asc_nulls_first(c) for c in order]
-    placed = (rows.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
-              .withColumn("place", F.monotonically_increasing_id()).checkpoint())
-    slice_no = F.shiftright("place", 33)
-    before, starts = 0, []
-    for row in placed.groupBy(slice_no.alias("slice")).count().sort("slice").collect():
-        starts.append((row["slice"], before - (row["slice"] << 33)))
-        before += row["count"]
-    # A row for each slice, so its size is bounded by the number of partitions.
-    shifts = F.broadcast(rows.sparkSession.createDataFrame(starts, "slice long, shift long"))
-    return placed.join(shifts, slice_no == shifts["slice"]).withColumn(
-        "leaf_no", F.col("place") + F.col("shift")).drop("place", "slice", "shift")
-
-
 def _grow(spark: SparkSession, nodes: DataFrame, path: str, level: int) -> DataFrame:
     """Store all levels above ``nodes`` and return each tree's last node.
 
@@ -132,16 +113,18 @@ def write_manifest(rows: DataFrame, path: str, columns: list[str], key: str, gro
     stored beside the leaves.
     """
     spark = rows.sparkSession
-    _numbered(rows.select(F.col(group).alias("group"), F.col(key).alias("key"),
-                          row_digest(*columns).alias("hash"), *keep),
-              "group", "key", "hash").write.parquet(f"{path}/leaves")
+    ensure_checkpoint_dir(spark)
+    # Sorting reads its input twice, so the digests are kept and not taken again.
+    digests = rows.select(F.col(group).alias("group"), F.col(key).alias("key"),
+                          row_digest(*columns).alias("hash"), *keep).checkpoint()
+    numbered(digests, "leaf_no", *map(F.asc_nulls_first, ("group", "key", "hash"))).write.parquet(f"{path}/leaves")
     leaves = spark.read.parquet(f"{path}/leaves")
     groups = leaves.groupBy("group").agg(F.min("leaf_no").alias("tree"), F.count(F.lit(1)).alias("n"))
     grouped = leaves.join(groups, leaves["group"].eqNullSafe(groups["group"]))
     subroots = _grow(spark, grouped.select(F.col("leaf_no").alias("node"), "tree", "n",
                                            (F.col("leaf_no") - F.col("tree")).alias("pos"), "hash"), f"{path}/nodes", 0)
     subroots = subroots.join(groups.select("group", "tree"), "tree")
-    _numbered(subroots.select("group", "tree", "node", "hash"), "tree").write.parquet(f"{path}/subroots")
+    numbered(subroots.select("group", "tree", "node", "hash"), "leaf_no", F.asc("tree")).write.parquet(f"{path}/subroots")
     subroots = spark.read.parquet(f"{path}/subroots")
     top = subroots.select("node", F.lit(0).cast("long").alias("tree"), F.lit(subroots.count()).cast("long").alias("n"),
                           F.col("leaf_no").alias("pos"), "hash")
