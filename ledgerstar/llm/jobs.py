@@ -19,6 +19,7 @@ from .language import identify_languages
 from .manifest import climb, row_digest, write_manifest
 from .neighbours import nearest_neighbours
 from .quality import score_quality
+from .repeats import remove_repeats
 from .token_counts import count_tokens
 from .token_store import read_tokens, write_tokens
 from .toxicity import score_toxicity
@@ -104,3 +105,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return find_collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -47,7 +47,7 @@ _UNSPACED = np.array([(0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE
 _powers = [np.empty(0, np.uint64), np.empty(0, np.uint64)]
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(n, base, np.uint64)
@@ -81,7 +81,7 @@ class Words:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, values: np.ndarray, longest: int | None = None,
                  unspaced: bool = False):
-        self.powers, self.inverses = _power_tables(len(data) + 1)
+        self.powers, self.inverses = power_tables(len(data) + 1)
         own = values[data]
         inside = own != 0
         opens = np.ones(len(data), bool)
