@@ -62,7 +62,7 @@ def text_blocks(column: pa.Array, block: int = BLOCK_BYTES) -> Iterator[tuple[in
     Yields (row of the first text, bytes, offsets of the texts in them). A null
     counts as an empty text; a text longer than ``block`` is a run of its own.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()

@@ -45,7 +45,7 @@ def test_repeats_equal_a_count_of_all_passages(spark, monkeypatch, crowd):
     pick, shared = random.Random(5), [prose(90 + k, n) for k, n in enumerate((26, 30, 34, 60, 200))]
     texts = [" ".join(pick.choice([prose(k, pick.randint(5, 60)), pick.choice(shared)]) for _ in range(4)) for k in range(60)]
     texts += [shared[0][:LENGTH], shared[0][1:LENGTH + 1], "é" * 300, "ab" * 150, prose(7, 90), prose(7, 90), *ODD_TEXTS]
-    texts += [f"{k} " + shared[1][5:175] + f" {k}" * 30 for k in range(9)]
+    texts += [f"{k} " + shared[1][5:175] + f" é{k}é" * 30 for k in range(9)]
     got = {r.doc_id: (r.kept, r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(documents(spark, texts)).collect()}
     assert [got[k] for k in range(len(texts))] == _expected([*texts, "no id"])[:-1]
     assert got[None] == (b"no id", 5, 0, 0)
