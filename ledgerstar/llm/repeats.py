@@ -74,12 +74,18 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, anchor: i
     return text[first], first - offsets[text[first]], end - first, hashes[chosen[first]], run
 
 
+def _unchecked(texts: pa.Array) -> pa.Array:
+    """Bytes as text: pieces may begin or end inside a character."""
+    texts = texts.cast(pa.large_binary())
+    return pa.LargeStringArray.from_buffers(len(texts), *texts.buffers()[1:], texts.buffers()[0], texts.null_count, texts.offset)
+
+
 def _cut(anchor: int):
     """Cut texts into pieces of passages that share an anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = byte_values(b"", lower=False)
         for batch in batches:
-            for row, data, offsets in text_blocks(batch["text"]):
+            for row, data, offsets in text_blocks(_unchecked(batch["text"])):
                 found = _pieces(data, offsets, values, anchor)
                 if found is None:
                     continue
@@ -222,7 +228,8 @@ def _find(items: DataFrame, anchor: int) -> DataFrame:
     """Repeated passages of ``items`` (id, mark, copies, text): id, mark, and the first and last start of each run."""
     partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = items.mapInArrow(_cut(anchor), PLACES)
-    again = cut.groupBy("anchor").agg(F.sum("copies").alias("all")).where("all > 1").select("anchor")
+    # Kept as a table of its own, so that the join can split an anchor that stands in very many texts.
+    again = cut.groupBy("anchor").agg(F.sum("copies").alias("all")).where("all > 1").select("anchor").checkpoint()
     places = cut.join(again, "anchor", "left_semi").checkpoint()
     pieces = places.groupBy("anchor", "piece").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("id", "mark", "at", "passages")).alias("place"))
