@@ -95,7 +95,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     leaves = spark.read.parquet(f"{manifest.path}/leaves")
     subroots = spark.read.parquet(f"{manifest.path}/subroots").select(
         F.col("group"), F.lower(F.hex("hash")).alias("subroot"))
-    climbs = climb(spark, manifest, leaves.select("leaf_no", F.coalesce("claimed", "hash").alias("claimed")))
+    climbs = climb(spark, manifest, leaves.select(
+        "leaf_no", "parent", "place", F.coalesce("claimed", "hash").alias("claimed")))
+    leaves = leaves.select("leaf_no", "group", "key", "hash")
     return (leaves.join(subroots, leaves["group"].eqNullSafe(subroots["group"])).join(climbs, "leaf_no").select(
         F.col("key").alias("doc_id"), F.lower(F.hex("hash")).alias("leaf"), "subroot",
         F.lit(manifest.root).alias("root"), F.col("proof_digest").alias("proof_sha256"),

@@ -6,9 +6,9 @@ digested into the node above, until one is left, the group's subroot. The
 subroots, in the order of their groups, are joined the same way into the root.
 
 The manifest is stored: each level is a table of nodes, and every node names its
-parent and holds the digests that stand before and after it in its run. That is
-all that it takes to climb from a row to the root, so a recursive query can prove
-or refute any number of rows at once without the rest of the table.
+parent, its place in the parent's run and the digests of its own run. That is all
+that it takes to climb from a row to the root, so a recursive query can prove or
+refute any number of rows at once without the rest of the table.
 
 All digests are SHA-256. A digest of several values is taken over their texts, one
 after another; digests go in as lowercase hexadecimal text.
@@ -16,6 +16,7 @@ after another; digests go in as lowercase hexadecimal text.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -30,18 +31,21 @@ RUN = 8
 LEVEL_BITS = 48
 #: The first level of the tree that joins the subroots; a group's own tree has fewer.
 TOP_LEVEL = 64
+NODES = "node long, parent long, place int, digests binary"
 ROWS_KEY = "spark.sql.cteRecursionRowLimit"
 
+#: Each step joins a row's node, puts the folded digest in its place among the node's
+#: digests, and hands on the others as siblings.
 CLIMB = """
-WITH RECURSIVE climb(leaf_no, node, folded, proof) AS (
-  SELECT leaf_no, leaf_no, claimed, CAST('' AS BINARY) FROM {claims}
+WITH RECURSIVE climb(leaf_no, step, node, place, folded, siblings) AS (
+  SELECT leaf_no, 0, parent, place, claimed, CAST('' AS BINARY) FROM {claims}
   UNION ALL
-  SELECT c.leaf_no, n.parent,
-         unhex(sha2(lower(hex(concat(n.before, c.folded, n.after))), 256)),
-         concat(c.proof, n.before, n.after)
+  SELECT c.leaf_no, c.step + 1, n.parent, n.place,
+         unhex(sha2(lower(hex(concat(substring(n.digests, 1, 32 * c.place), c.folded,
+                                     substring(n.digests, 32 * c.place + 33)))), 256)),
+         concat(substring(n.digests, 1, 32 * c.place), substring(n.digests, 32 * c.place + 33))
   FROM climb c JOIN {nodes} n ON c.node = n.node)
-SELECT leaf_no, lower(hex(folded)) AS folded, sha2(lower(hex(proof)), 256) AS proof_digest
-FROM climb WHERE node = {root}
+SELECT leaf_no, step, folded, siblings FROM climb
 """
 
 
@@ -51,7 +55,6 @@ class Manifest:
 
     path: str
     root: str
-    root_node: int
 
 
 def digest(*texts: Column) -> Column:
@@ -67,38 +70,33 @@ def row_digest(*values: Column | str) -> Column:
     return digest(*map(written, values))
 
 
-def _text(digests: Column) -> Column:
-    return F.lower(F.hex(digests))
+def _linked(nodes: DataFrame, level: int) -> DataFrame:
+    """Add each node's parent and its place there; a tree's last node is linked to the tree above."""
+    inner, width = F.col("n") > 1, RUN ** (level % TOP_LEVEL + 1)
+    return nodes.withColumns({
+        "parent": F.when(inner, F.expr(f"{level + 1 << LEVEL_BITS}L + tree + pos div {RUN} * {width}L")).otherwise(F.col("up")),
+        "place": F.when(inner, F.expr(f"CAST(pos % {RUN} AS INT)")).otherwise(F.col("up_place"))})
 
 
-def _grow(spark: SparkSession, nodes: DataFrame, path: str, level: int) -> DataFrame:
+def _grow(nodes: DataFrame, path: str, level: int) -> DataFrame:
     """Store all levels above ``nodes`` and return each tree's last node.
 
-    ``nodes`` has node, tree (the number of its first leaf), n (the tree's nodes on
-    this level), pos (among them) and hash.
+    ``nodes`` has tree (the number of its first leaf), n (the tree's nodes on this
+    level), pos (among them), hash, and up and up_place, which link the tree's last node.
     """
-    last = nodes.where("n = 1")
-    most, width = nodes.agg(F.max("n")).first()[0] or 0, RUN
-    # A folder without tables can't be read, and a single leaf has no level above it.
-    spark.createDataFrame([], "node long, parent long, before binary, after binary").write.parquet(f"{path}/level={level}")
+    spark, last = nodes.sparkSession, nodes.where("n = 1").select("tree", "hash")
+    most = nodes.agg(F.max("n")).first()[0] or 0
     while most > 1:
-        level += 1
-        run = nodes.where("n > 1").groupBy("tree", "n", F.expr(f"pos div {RUN}").alias("run")).agg(
-            F.sort_array(F.collect_list(F.struct("pos", "node", "hash"))).alias("members"))
-        hashes = F.transform("members", lambda m: F.hex(m["hash"]))
-        parent = F.expr(f"{level << LEVEL_BITS}L + tree + run * {width}L")
-        stored = f"{path}/level={level}"
-        run.select("tree", "n", "run", parent.alias("parent"), hashes.alias("hashes"),
-                   F.posexplode("members").alias("at", "member")).select(
-            F.col("member.node").alias("node"), "parent", "tree", "n", "run", F.col("member.hash").alias("hash"),
-            F.unhex(F.array_join(F.slice("hashes", F.lit(1), F.col("at")), "")).alias("before"),
-            F.unhex(F.array_join(F.slice("hashes", F.col("at") + 2, F.lit(RUN)), "")).alias("after"),
-        ).write.parquet(stored)
-        nodes = spark.read.parquet(stored).where("octet_length(before) = 0").select(
-            F.col("parent").alias("node"), "tree", F.expr(f"(n + {RUN - 1}) div {RUN}").alias("n"), F.col("run").alias("pos"),
-            digest(_text(F.concat("hash", "after"))).alias("hash"))
-        last = last.unionByName(nodes.where("n = 1"))
-        most, width = -(-most // RUN), width * RUN
+        level, most = level + 1, -(-most // RUN)
+        runs = nodes.where("n > 1").groupBy("tree", "n", "up", "up_place", F.expr(f"pos div {RUN}").alias("pos")).agg(
+            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(nodes["pos"].alias("at"), "hash"))),
+                                     lambda m: F.hex(m["hash"])), "").alias("run"))
+        _linked(runs.withColumn("n", F.expr(f"(n + {RUN - 1}) div {RUN}")), level).select(
+            F.expr(f"{level << LEVEL_BITS}L + tree + pos * {RUN ** (level % TOP_LEVEL)}L").alias("node"), "parent", "place",
+            F.unhex("run").alias("digests"), digest(F.lower("run")).alias("hash"), "tree", "n", "pos", "up", "up_place",
+        ).write.parquet(f"{path}/level={level}")
+        nodes = spark.read.parquet(f"{path}/level={level}")
+        last = last.unionByName(nodes.where("n = 1").select("tree", "hash"))
     return last
 
 
@@ -117,39 +115,43 @@ def write_manifest(rows: DataFrame, path: str, columns: list[str], key: str, gro
     # Sorting reads its input twice, so the digests are kept and not taken again.
     digests = rows.select(F.col(group).alias("group"), F.col(key).alias("key"),
                           row_digest(*columns).alias("hash"), *keep).checkpoint()
-    numbered(digests, "leaf_no", *map(F.asc_nulls_first, ("group", "key", "hash"))).write.parquet(f"{path}/leaves")
-    leaves = spark.read.parquet(f"{path}/leaves")
-    groups = leaves.groupBy("group").agg(F.min("leaf_no").alias("tree"), F.count(F.lit(1)).alias("n"))
-    grouped = leaves.join(groups, leaves["group"].eqNullSafe(groups["group"]))
-    subroots = _grow(spark, grouped.select(F.col("leaf_no").alias("node"), "tree", "n",
-                                           (F.col("leaf_no") - F.col("tree")).alias("pos"), "hash"), f"{path}/nodes", 0)
-    subroots = subroots.join(groups.select("group", "tree"), "tree")
-    numbered(subroots.select("group", "tree", "node", "hash"), "leaf_no", F.asc("tree")).write.parquet(f"{path}/subroots")
-    subroots = spark.read.parquet(f"{path}/subroots")
-    top = subroots.select("node", F.lit(0).cast("long").alias("tree"), F.lit(subroots.count()).cast("long").alias("n"),
-                          F.col("leaf_no").alias("pos"), "hash")
-    root = _grow(spark, top, f"{path}/nodes", TOP_LEVEL).select("node", _text(F.col("hash")).alias("hash")).first()
-    if root is None:
-        root = spark.range(1).select(F.lit(0).alias("node"), F.sha2(F.lit(b""), 256).alias("hash")).first()
-    return Manifest(path, root["hash"], root["node"])
+    leaves = numbered(digests, "leaf_no", *map(F.asc_nulls_first, ("group", "key", "hash")))
+    groups = leaves.groupBy(F.col("group").alias("of")).agg(F.min("leaf_no").alias("tree"), F.count(F.lit(1)).alias("n"))
+    groups = numbered(groups, "top_pos", F.asc("tree"))
+    trees = groups.count()
+    top = _linked(groups.select("of", F.col("tree").alias("own"), F.col("n").alias("own_n"), F.lit(0).cast("long").alias("tree"),
+                                F.lit(trees).cast("long").alias("n"), F.col("top_pos").alias("pos"),
+                                F.lit(None).cast("long").alias("up"), F.lit(None).cast("int").alias("up_place")), TOP_LEVEL)
+    own = top.select("of", F.col("own").alias("tree"), F.col("own_n").alias("n"), F.col("parent").alias("up"), F.col("place").alias("up_place"))
+    _linked(leaves.join(own, leaves["group"].eqNullSafe(own["of"])).withColumn("pos", F.col("leaf_no") - F.col("tree")), 0).drop(
+        "of").write.parquet(f"{path}/leaves")
+    # A folder without tables can't be read, and a single leaf has no node above it.
+    spark.createDataFrame([], NODES).write.parquet(f"{path}/nodes/level=0")
+    subroots = _grow(spark.read.parquet(f"{path}/leaves"), f"{path}/nodes", 0)
+    top.join(subroots.withColumnRenamed("tree", "own"), "own").withColumnRenamed("of", "group").write.parquet(f"{path}/subroots")
+    root = _grow(spark.read.parquet(f"{path}/subroots"), f"{path}/nodes", TOP_LEVEL).select(F.lower(F.hex("hash"))).first()
+    return Manifest(path, root[0] if root else hashlib.sha256().hexdigest())
 
 
 def climb(spark: SparkSession, manifest: Manifest, claims: DataFrame) -> DataFrame:
     """Fold each row's claimed digest up to the root.
 
-    ``claims`` has leaf_no and claimed, a digest as bytes; a leaf may be claimed many
-    times. Returns leaf_no, folded (the root that the claim leads to: the manifest's
-    own root if the row is unchanged) and proof_digest, the digest of all siblings
-    from the row up to the root.
+    ``claims`` has leaf_no, parent and place, as in the stored leaves, and claimed, a
+    digest as bytes. Returns for each leaf_no folded (the root that the claim leads to:
+    the manifest's own if the row is unchanged) and proof_digest, the digest of all
+    siblings from the row up to the root.
     """
     stored = f"{manifest.path}/climbs/run-{uuid.uuid4().hex}"
-    nodes = spark.read.schema("node long, parent long, before binary, after binary").option(
-        "recursiveFileLookup", "true").parquet(f"{manifest.path}/nodes")
+    nodes = spark.read.schema(NODES).option("recursiveFileLookup", "true").parquet(f"{manifest.path}/nodes")
     # Spark ends a recursion at a million rows, unless told otherwise.
     limit = spark.conf.get(ROWS_KEY, None)
     spark.conf.set(ROWS_KEY, "-1")
     try:
-        spark.sql(CLIMB, claims=claims, nodes=nodes, root=manifest.root_node).write.parquet(stored)
+        steps = spark.sql(CLIMB, claims=claims, nodes=nodes)
+        proof = F.transform(F.sort_array(F.collect_list(F.struct("step", "siblings"))), lambda s: F.hex(s["siblings"]))
+        steps.groupBy("leaf_no").agg(
+            F.lower(F.hex(F.max_by("folded", "step"))).alias("folded"),
+            F.sha2(F.lower(F.array_join(proof, "")).cast("binary"), 256).alias("proof_digest")).write.parquet(stored)
     finally:
         if limit is None:
             spark.conf.unset(ROWS_KEY)
