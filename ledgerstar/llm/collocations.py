@@ -42,7 +42,6 @@ PLACE_BITS, PARTS = 26, 1024
 SHELF_BITS = 14
 #: Suffixes in the memory of one task.
 GROUP_SUFFIXES = 2_000_000
-BLOCK_BYTES = 4 << 20
 _SYMBOL = np.dtype("<u8")
 _PAIR, _NEXT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
@@ -59,7 +58,7 @@ def _symbols(batches: Iterator[pa.RecordBatch], values: np.ndarray):
         languages = pc.fill_null(batch["lang"].cast(pa.string()), "und").to_numpy(zero_copy_only=False)
         known = {name: _language(name) for name in set(languages)}
         seeds = np.array([known[name] for name in languages], np.uint64)
-        for row, data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
+        for row, data, offsets in text_blocks(batch["text"]):
             words = Words(data, offsets, values)
             if not len(words.first):
                 continue
@@ -153,7 +152,7 @@ class Groups:
         return (self.bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 > 0
 
 
-def _leaves(groups, most: int = 1_500_000):
+def _leaves(groups, most: int = 800_000):
     """Deal suffixes, cut off before a rare pair, to their groups; equal ones are counted together."""
     def combine(leaves: np.ndarray) -> np.ndarray:
         key = leaves[0].copy()
