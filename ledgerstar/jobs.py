@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .operators import delivery, history, load, merge, quality, star, storage
 from .plans import (approx, baskets, catalog, concentration, customers, identity, models, pricing,
-                    reports, restatement, sales)
+                    reports, restatement, sales, tallies)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
 from .session import fresh_store_path, source_store_path
@@ -386,13 +386,8 @@ def write_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _last_load(spark: SparkSession, folder: str) -> star.Star:
-    """The last committed load of this folder; one that was never loaded is stored first, as it is."""
-    root = source_store_path(spark, "star", folder)
-    if storage.latest_version(spark, root) is None:
-        version = storage.new_version_path(root)
-        storage.write_star(star.build_star(_lines(spark, folder)), version)
-        storage.commit_version(spark, version)
-    return storage.read_star(spark, storage.latest_version(spark, root))
+    """What the last load or merge of this folder committed; fails if there is none."""
+    return storage.read_current(spark, source_store_path(spark, "star", folder))
 
 
 def run_named_report(spark: SparkSession, folder: str,
@@ -457,10 +452,19 @@ def merge_dimensions_from_delivery(spark: SparkSession, folder: str) -> DataFram
 
 def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later delivery into the stored tables by key, and list the merged lines."""
-    root = source_store_path(spark, "merged_star", folder)
+    root = source_store_path(spark, "star", folder)
     return star.joined_lines(merge.merge_delivery(_lines(spark, folder), _raw(spark, folder), root))
 
 
+def reports_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later delivery into the store, bring all eight reports up to date and publish them."""
+    root = source_store_path(spark, "star", folder)
+    merged = merge.merge_delivery(_lines(spark, folder), _raw(spark, folder), root, derive=tallies.keep_tallies)
+    folders = storage.current_folders(spark, root)
+    return catalog.publish_reports(merged, fresh_store_path(spark, "published_reports"),
+                                   {name: spark.read.parquet(folders[name]) for name in tallies.TALLIES})
+
+
 def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """What each month's revenue was believed to be at the end of every later month."""
     return restatement.revenue_as_known(_lines(spark, folder), _raw(spark, folder))
@@ -498,7 +502,7 @@ def streaming_daily_region_revenue(spark: SparkSession, folder: str) -> DataFram
 def streaming_return_flags(spark: SparkSession, folder: str) -> DataFrame:
     root = source_store_path(spark, "return_flags", folder)
     notices = streams.stream_table(spark, folder, "order_returns", ORDER_RETURNS)
-    streams.flag_returns(notices, _lines(spark, folder), f"{root}/out", f"{root}/checkpoint")
-    unmatched = streams.unmatched_notices(spark, f"{root}/out").first()[0]
-    print(f"streaming_return_flags: unmatched notices {unmatched}")
-    return streams.return_flags(spark, f"{root}/out")
+    streams.collect_notices(notices, f"{root}/out", f"{root}/checkpoint")
+    flags, unmatched = streams.return_flags(spark, f"{root}/out", _lines(spark, folder))
+    print(f"streaming_return_flags: unmatched notices {unmatched.agg(F.sum('notices')).first()[0] or 0}")
+    return flags

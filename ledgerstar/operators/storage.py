@@ -21,6 +21,7 @@ from .star import Star
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_PREFIX = "v-"
+FOLDERS, SOURCE = "folders", "source"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,6 +70,38 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def publish_version(spark: SparkSession, version_path: str, folders: dict[str, str], source: str | None = None) -> None:
+    """Record where each table of the version lies and what it was built from, then make it the current one."""
+    rows = [*folders.items(), *([(SOURCE, source)] if source else [])]
+    spark.createDataFrame(rows, "name string, folder string").coalesce(1).write.parquet(f"{version_path}/{FOLDERS}")
+    commit_version(spark, version_path)
+
+
+def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where the tables of the current version lie, and its source; empty if nothing is committed."""
+    version = latest_version(spark, root)
+    if version is None:
+        return {}
+    fs, path, jvm = _fs(spark, f"{version}/{FOLDERS}")
+    if fs.exists(path):
+        return dict(spark.read.parquet(f"{version}/{FOLDERS}").collect())
+    return {name: f"{version}/{name}" for name in STAR_SCHEMAS}
+
+
+def read_current(spark: SparkSession, root: str) -> Star:
+    """The four tables as the last load or merge committed them."""
+    folders = current_folders(spark, root)
+    if not folders:
+        raise LookupError(f"no load is committed in {root}")
+    return Star(**{name: spark.read.schema(schema).parquet(folders[name]) for name, schema in STAR_SCHEMAS.items()})
+
+
+def fingerprint(lines: DataFrame) -> str:
+    """Tells whether a table's rows are the same as before, in whatever order."""
+    found = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()
+    return f"{found[0]} rows, {found[1]}"
+
+
 def write_star(star: Star, path: str, partition_orders_by_year: bool = False) -> None:
     """Write the four tables below ``path``, replacing what was there.
 
@@ -134,15 +167,20 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_line_archive(lines: DataFrame, path: str) -> None:
     """Write lines partitioned by order year and month.
 
-    Dynamic partition overwrite replaces only the year/month folders present
-    in ``lines`` and leaves the others untouched.
+    Only the folders of months in ``lines`` are replaced. Months that are no longer
+    there keep their folders, but the archive's list of months leaves them out.
     """
+    spark = lines.sparkSession
+    months = lines.select(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")).distinct()
+    listed = new_version_path(f"{path.rstrip('/')}/months")
+    months.write.parquet(listed)
     (lines.withColumn("order_year", F.year("order_date"))
      .withColumn("order_month", F.month("order_date"))
      # A few tasks for each month, so a month is a few files whatever the number of tasks.
      .repartition("order_year", "order_month", F.pmod(F.xxhash64("row_id"), F.lit(8)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_year", "order_month").parquet(path))
+     .partitionBy("order_year", "order_month").parquet(f"{path.rstrip('/')}/lines"))
+    commit_version(spark, listed)
 
 
 def read_line_archive(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -150,4 +188,7 @@ def read_line_archive(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    root = path.rstrip("/")
+    months = spark.read.parquet(latest_version(spark, f"{root}/months")).collect()
+    number = F.col("order_year") * 100 + F.col("order_month")
+    return reader.parquet(f"{root}/lines").where(number.isin([m["order_year"] * 100 + m["order_month"] for m in months]))

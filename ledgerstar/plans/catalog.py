@@ -1,9 +1,7 @@
 """Running a report by name, or SQL text, over a stored star.
 
-The reports are written against the flat extract's columns. A star is turned
-back into lines (order items with their order header, product and customer
-attributes), which yields the same first-line attributes the reports use, so
-every named report runs unchanged over stored tables.
+Over a star, reports are read from tallies: small tables of sums for which orders
+and their items are joined once.
 """
 
 from __future__ import annotations
@@ -13,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators.star import Star
 from ..operators.storage import export_csv
-from ..schema import ORDER_LINES
 from ..session import ensure_checkpoint_dir
 from . import reports
+from .tallies import count_star, read_reports
 
 NAMED_REPORTS = {
     "subcategory_profitability": reports.subcategory_profitability,
@@ -29,45 +27,30 @@ NAMED_REPORTS = {
 }
 
 
-def star_as_lines(star: Star) -> DataFrame:
-    """Order items joined back to their order, product and customer rows,
-    in the extract's column layout (columns the star does not keep are null)."""
-    items = star.order_items
-    joined = (items.join(star.orders, "order_id", "left")
-              .join(star.products, "product_id", "left")
-              .join(star.customers, "customer_id", "left"))
-    cols = []
-    for field in ORDER_LINES.fields:
-        if field.name in joined.columns:
-            cols.append(F.col(field.name).cast(field.dataType))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return joined.select(*cols)
-
-
 def run_query(star: Star, name_or_sql: str, view_prefix: str = "") -> DataFrame:
     """Run a named report over the star, or SQL text over its four tables,
     registered as temporary views ``<prefix>customers`` and so on."""
     report = NAMED_REPORTS.get(name_or_sql)
     if report is not None:
-        return report(star_as_lines(star))
+        return read_reports(count_star(star), star.customers, star.products)[name_or_sql]
     spark = star.order_items.sparkSession
     for name, df in star.tables().items():
         df.createOrReplaceTempView(f"{view_prefix}{name}")
     return spark.sql(name_or_sql)
 
 
-def publish_reports(star: Star, directory: str) -> DataFrame:
-    """Answer every named report from a stored star and write each as ``q1_results.csv`` and so on.
+def publish_reports(star: Star, directory: str, tallies: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Answer every named report from a stored star, or its stored tallies, and write each as ``q1_results.csv`` and so on.
 
     Returns the cells: report, line (the row's place in the report, from 1),
     column_name, and the value as text_value or number_value. A report has a row
     for each month or group, so its rows are numbered in one task.
     """
-    lines, cells = star_as_lines(star), None
-    ensure_checkpoint_dir(lines.sparkSession)
-    for number, report in enumerate(NAMED_REPORTS.values(), 1):
-        rows = report(lines).coalesce(1).withColumn("_line", F.monotonically_increasing_id() + 1).checkpoint()
+    ensure_checkpoint_dir(star.orders.sparkSession)
+    cells = None
+    tallies = tallies or {name: tally.checkpoint() for name, tally in count_star(star).items()}
+    for number, report in enumerate(read_reports(tallies, star.customers, star.products).values(), 1):
+        rows = report.coalesce(1).withColumn("_line", F.monotonically_increasing_id() + 1).checkpoint()
         export_csv(rows.drop("_line"), directory, f"q{number}", single_file=True)
         values = [F.struct(
             F.lit(name).alias("column_name"),

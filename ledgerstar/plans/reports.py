@@ -48,6 +48,11 @@ def subcategory_profitability(order_lines: DataFrame) -> DataFrame:
               .groupBy(F.col("_p.category").alias("category"),
                        F.col("_p.sub_category").alias("sub_category"))
               .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
+    return profitability_table(groups)
+
+
+def profitability_table(groups: DataFrame) -> DataFrame:
+    """The report from revenue and profit per category and sub_category."""
     out = groups.select(
         "category", "sub_category",
         rounded("revenue").alias("revenue"),
@@ -65,6 +70,11 @@ def top_subcategories_by_region(order_lines: DataFrame, n: int = 3) -> DataFrame
     products = extract_products(order_lines).select("product_id", "sub_category")
     groups = (per_product.join(products, "product_id")
               .groupBy("region", "sub_category").agg(F.sum("revenue").alias("revenue")))
+    return best_sellers_table(groups, n)
+
+
+def best_sellers_table(groups: DataFrame, n: int = 3) -> DataFrame:
+    """The report from revenue per region and sub_category."""
     rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("revenue").desc()))
     ranked = groups.withColumn("rnk", rank.cast("bigint")).where(F.col("rnk") <= n)
     return (ranked.select("region", "sub_category", rounded("revenue").alias("revenue"), "rnk")
@@ -79,7 +89,11 @@ def _monthly_revenue(order_lines: DataFrame, fmt: str, name: str) -> DataFrame:
 
 def monthly_revenue_growth(order_lines: DataFrame) -> DataFrame:
     """Revenue per order month against the previous month that has lines."""
-    monthly = _monthly_revenue(order_lines, "yyyy-MM", "month")
+    return growth_table(_monthly_revenue(order_lines, "yyyy-MM", "month"))
+
+
+def growth_table(monthly: DataFrame) -> DataFrame:
+    """The report from revenue per month."""
     # One row per calendar month, so a single ordered window stays small.
     prev = F.lag("revenue").over(Window.orderBy("month"))
     with_prev = monthly.withColumn("prev", prev)
@@ -104,12 +118,17 @@ def discount_band_impact(order_lines: DataFrame,
         F.sum("quantity").alias("units"),
         F.min("discount").alias("_low"),
     )
+    return bands_table(groups)
+
+
+def bands_table(groups: DataFrame, counted: str = "line_items") -> DataFrame:
+    """The report from the sums per discount_band; ``counted`` names the lines that the mean quantity is over."""
     return groups.orderBy("_low").select(
         "discount_band", "line_items",
         rounded("revenue").alias("revenue"),
         rounded("profit").alias("profit"),
         exact_ratio("profit", "revenue", 1, percent=True).alias("margin_pct"),
-        exact_ratio("units", "line_items", 2).alias("avg_qty"),
+        exact_ratio("units", counted, 2).alias("avg_qty"),
     )
 
 
@@ -123,12 +142,15 @@ def customer_revenue(order_lines: DataFrame) -> DataFrame:
 def top_customers(order_lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the largest rounded revenue (ties by id), with
     their order count, average order value and share of all revenue."""
-    per_customer = customer_revenue(order_lines)
+    return top_customers_table(customer_revenue(order_lines), extract_customers(order_lines), n)
+
+
+def top_customers_table(per_customer: DataFrame, names: DataFrame, n: int = 10) -> DataFrame:
+    """The report from revenue and orders per customer_id, and the customers table."""
     # Grand total as a scalar subquery: evaluated once, no window over all rows.
     total = per_customer.select(F.sum("revenue")).scalar()
     key = [F.desc(rounded("revenue")), F.asc("customer_id")]
     top = per_customer.orderBy(*key).limit(n)
-    names = extract_customers(order_lines)
     joined = top.join(names, "customer_id", "left")
     return joined.orderBy(*key).select(
         "customer_name", "segment",
@@ -141,7 +163,11 @@ def top_customers(order_lines: DataFrame, n: int = 10) -> DataFrame:
 
 def cumulative_revenue(order_lines: DataFrame) -> DataFrame:
     """Revenue per order year and its running total across all years."""
-    yearly = _monthly_revenue(order_lines, "yyyy", "year")
+    return running_total_table(_monthly_revenue(order_lines, "yyyy", "year"))
+
+
+def running_total_table(yearly: DataFrame) -> DataFrame:
+    """The report from revenue per year."""
     # One row per year, so a single ordered window stays small.
     running = F.sum("revenue").over(
         Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -158,9 +184,12 @@ def orders_per_customer(order_lines: DataFrame) -> DataFrame:
 def repeat_rate_by_segment(order_lines: DataFrame) -> DataFrame:
     """One-time and repeat customers per segment, with the repeat share and
     the mean number of orders."""
-    per_customer = orders_per_customer(order_lines)
-    segments = extract_customers(order_lines).select("customer_id", "segment")
-    groups = per_customer.join(segments, "customer_id").groupBy("segment").agg(
+    return repeat_table(orders_per_customer(order_lines), extract_customers(order_lines))
+
+
+def repeat_table(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """The report from orders per customer_id, and the customers table."""
+    groups = per_customer.join(customers.select("customer_id", "segment"), "customer_id").groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("orders") == 1).alias("one_time"),
         F.count_if(F.col("orders") > 1).alias("repeat_customers"),
@@ -184,6 +213,11 @@ def shipping_speed(order_lines: DataFrame) -> DataFrame:
         F.sum(days).alias("total_days"),
         F.max(days).alias("max_days"),
     )
+    return shipping_table(groups)
+
+
+def shipping_table(groups: DataFrame) -> DataFrame:
+    """The report from orders, total_days and max_days per ship_mode and region."""
     out = groups.select("ship_mode", "region", "orders",
                         exact_ratio("total_days", "orders", 2).alias("avg_days"), "max_days")
     return out.orderBy(F.col("ship_mode").asc_nulls_first(), F.col("avg_days").desc(),

@@ -143,23 +143,20 @@ RETURN_FLAGS = StructType.fromJson({"type": "struct", "fields": [
 ]})
 
 
-def flag_returns(notices: DataFrame, order_lines: DataFrame, output_root: str,
-                 checkpoint: str) -> None:
-    """Match streamed return notices ('Yes' only) to known orders.
+def collect_notices(notices: DataFrame, output_root: str, checkpoint: str) -> None:
+    """Store streamed return notices ('Yes' only).
 
-    Each micro-batch writes its matched notices and its unmatched ones (the
-    side output) into folders named after the batch id, so a replayed batch
-    replaces its own output and nothing is counted twice.
+    Each micro-batch writes into a folder named after the batch id, so a replayed
+    batch replaces its own output and nothing is counted twice. Notices are matched
+    to orders when they are read, so orders that arrive later count too.
     """
-    headers = first_line_attributes(order_lines, "order_id", ["region"])
     root = output_root.rstrip("/")
+    # So that there is a table before the first notice.
+    notices.sparkSession.createDataFrame([], "order_id string").write.mode("overwrite").parquet(f"{root}/notices/batch=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        yes = batch.where(F.col("returned") == "Yes").select("order_id")
-        matched = yes.join(headers, "order_id")
-        unmatched = yes.join(headers, "order_id", "left_anti")
-        matched.write.mode("overwrite").parquet(f"{root}/matched/batch={batch_id}")
-        unmatched.write.mode("overwrite").parquet(f"{root}/unmatched/batch={batch_id}")
+        batch.where(F.col("returned") == "Yes").select("order_id").write.mode("overwrite").parquet(
+            f"{root}/notices/batch={batch_id}")
 
     query = (notices.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
@@ -167,14 +164,14 @@ def flag_returns(notices: DataFrame, order_lines: DataFrame, output_root: str,
     run_to_end(query)
 
 
-def return_flags(spark: SparkSession, output_root: str) -> DataFrame:
-    """Notices per matched order with the order's region."""
-    matched = spark.read.parquet(f"{output_root.rstrip('/')}/matched")
-    return matched.groupBy("order_id", "region").agg(
-        F.count(F.lit(1)).cast("bigint").alias("notices")).select("order_id", "notices", "region")
-
+def return_flags(spark: SparkSession, output_root: str, order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Match the stored notices to the orders known now.
 
-def unmatched_notices(spark: SparkSession, output_root: str) -> DataFrame:
-    """Count of 'Yes' notices naming no known order (the side output)."""
-    unmatched = spark.read.parquet(f"{output_root.rstrip('/')}/unmatched")
-    return unmatched.agg(F.count(F.lit(1)).cast("bigint").alias("unmatched_notices"))
+    Returns (flags, unmatched): notices per known order with the region of its first
+    line, and notices per order_id that names no known order.
+    """
+    notices = spark.read.schema("order_id string").parquet(f"{output_root.rstrip('/')}/notices").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("notices"))
+    headers = first_line_attributes(order_lines, "order_id", ["region"])
+    return (notices.join(headers, "order_id").select("order_id", "notices", "region"),
+            notices.join(headers, "order_id", "left_anti"))
