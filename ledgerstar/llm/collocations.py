@@ -7,10 +7,9 @@ each group builds its part of the tree by itself, as a sorted table: the
 occurrences of a phrase are the sum of the leaves below it.
 
 A first pass over the texts counts how many suffixes begin with each shelf of words,
-to form the groups, and how often words and pairs of words occur, in a table of fixed
-size. Words that share a place in that table only raise its count, so a low count
-proves that a pair is rare, and suffixes end before a rare pair. That drops no
-frequent phrase. When a corpus fills the table, less is cut off and results stay the
+to form the groups, and how often phrases occur, in a table of fixed size. Phrases that
+share a place in that table only raise its count, so a low count proves that a phrase
+is rare, and suffixes end before they are rare. That drops no frequent phrase. When a corpus fills the table, less is cut off and results stay the
 same.
 
 A symbol is a 64-bit hash of a language and a word; phrases are the bytes of their
@@ -37,13 +36,13 @@ DEPTH = 4
 SPACE = b"\x20\x09"
 #: A phrase never crosses one of these.
 STOPS = b".,;:!?\x0a\x0b\x0c\x0d"
-#: Places for counts of words and pairs, dealt into parts of equal size.
+#: Places for counts of phrases, dealt into parts of equal size.
 PLACE_BITS, PARTS = 26, 1024
 SHELF_BITS = 14
 #: Suffixes in the memory of one task.
 GROUP_SUFFIXES = 2_000_000
 _SYMBOL = np.dtype("<u8")
-_PAIR, _NEXT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+_NEXT = np.uint64(0xA0761D6478BD642F)
 
 
 def _language(name: str | None) -> int:
@@ -72,8 +71,13 @@ def _symbols(batches: Iterator[pa.RecordBatch], values: np.ndarray):
             yield data, words, symbols, joined, languages[row + texts]
 
 
-def _pairs(symbols: np.ndarray) -> np.ndarray:
-    return mix(symbols[:-1] * _PAIR + symbols[1:])
+def _beginnings(symbols: np.ndarray, joined: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one word, two, and so on: hashes of the beginnings of suffixes, and which suffixes are that long."""
+    hashes, whole = mix(symbols), np.ones(len(symbols), bool)
+    yield hashes, whole
+    for k in range(1, DEPTH):
+        hashes, whole = mix(hashes[:-1] * _NEXT + symbols[k:]), whole[:-1] & joined[k - 1:-1]
+        yield hashes, whole
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:
@@ -89,8 +93,8 @@ def _add(counts: np.ndarray, places: np.ndarray) -> None:
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, shelves, totals = np.zeros(1 << PLACE_BITS, np.uint8), np.zeros(1 << SHELF_BITS, np.int64), {}
     for _, _, symbols, joined, languages in _symbols(batches, byte_values(SPACE + STOPS)):
-        _add(counts, _place(mix(symbols)))
-        _add(counts, _place(_pairs(symbols)[joined[:-1]]))
+        for hashes, whole in _beginnings(symbols, joined):
+            _add(counts, _place(hashes[whole]))
         shelves += np.bincount(symbols >> np.uint64(64 - SHELF_BITS), minlength=len(shelves))
         for name, times in zip(*np.unique(languages.astype(str), return_counts=True)):
             totals[str(name)] = totals.get(str(name), 0) + int(times)
@@ -105,7 +109,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_survey(support: int):
-    """Add up counts part by part; of words and pairs, keep only which may be frequent."""
+    """Add up counts part by part; of phrases, keep only which places may hold a frequent one."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack, sums = zstandard.ZstdDecompressor(), {}
         for batch in batches:
@@ -119,7 +123,7 @@ def _merge_survey(support: int):
 
 
 class Groups:
-    """Which words and pairs may be frequent, and which group takes a suffix.
+    """Which phrases may be frequent, and which group takes a suffix.
 
     Neighbouring shelves form a group as long as they fit the budget. A shelf beyond
     it, which holds a very common word, is dealt over several groups by all words of
@@ -153,7 +157,7 @@ class Groups:
 
 
 def _leaves(groups, most: int = 800_000):
-    """Deal suffixes, cut off before a rare pair, to their groups; equal ones are counted together."""
+    """Deal suffixes, cut off before they are rare, to their groups; equal ones are counted together."""
     def combine(leaves: np.ndarray) -> np.ndarray:
         key = leaves[0].copy()
         for k in range(1, DEPTH):
@@ -180,15 +184,12 @@ def _leaves(groups, most: int = 800_000):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for _, _, symbols, joined, _ in _symbols(batches, byte_values(SPACE + STOPS)):
-            frequent = groups.value.frequent(mix(symbols))
-            goes_on = np.zeros(len(symbols), bool)
-            goes_on[:-1] = joined[:-1] & groups.value.frequent(_pairs(symbols))
-            leaves = np.zeros((DEPTH + 1, len(symbols)), np.uint64)
-            leaves[0], leaves[DEPTH], open_ = symbols, 1, np.ones(len(symbols), bool)
-            for k in range(1, min(DEPTH, len(symbols))):
-                open_[:len(symbols) - k + 1] &= goes_on[k - 1:]
-                open_[len(symbols) - k:] = False
-                leaves[k, :-k] = np.where(open_[:-k], symbols[k:], 0)
+            leaves, open_ = np.zeros((DEPTH + 1, len(symbols)), np.uint64), np.ones(len(symbols), bool)
+            leaves[DEPTH] = 1
+            for k, (hashes, whole) in enumerate(_beginnings(symbols, joined)):
+                open_ = open_[:len(whole)] & whole & groups.value.frequent(hashes)
+                leaves[k, :len(whole)] = np.where(open_, symbols[k:], 0)
+            frequent = leaves[0] > 0
             held.append(combine(leaves[:, frequent]) if frequent.any() else leaves[:, :0])
             size += held[-1].shape[1]
             if size > most:
