@@ -174,12 +174,13 @@ def _leaves(groups, most: int = 800_000):
         for k in range(1, DEPTH):
             key = mix(key * _NEXT + leaves[k])
         group = groups.value.first[shelf] + key % spans
-        order = np.argsort(group, kind="stable")
-        group, table = group[order], np.ascontiguousarray(leaves[:, order].T)
+        # Sorted and stored column by column, leaves take half the room.
+        order = np.lexsort((leaves[1], leaves[0], group))
+        group, pack = group[order], zstandard.ZstdCompressor(level=1)
         starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         return pa.RecordBatch.from_arrays([
             pa.array(group[starts].astype(np.int64)), pa.array(spans[order][starts] == 1),
-            pa.array([t.tobytes() for t in np.split(table, starts[1:])], pa.binary())], ["group", "whole", "leaves"])
+            pa.array([pack.compress(np.ascontiguousarray(t)) for t in np.split(leaves[:, order], starts[1:], axis=1)], pa.binary())], ["group", "whole", "leaves"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -207,7 +208,9 @@ def _subtree(support: int):
     """Build a group's part of the tree and read the occurrences of its phrases."""
     def build(table: pa.Table) -> pa.Table:
         whole = table["whole"][0].as_py()
-        leaves = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, DEPTH + 1) for x in table["leaves"]])
+        unpack = zstandard.ZstdDecompressor()
+        leaves = np.concatenate([np.frombuffer(unpack.decompress(x), np.uint64).reshape(DEPTH + 1, -1).T
+                                 for x in table["leaves"].to_pylist()])
         leaves = leaves[np.lexsort(leaves[:, DEPTH - 1::-1].T)]
         new, phrases, counts = np.zeros(len(leaves), bool), [], []
         new[0] = True
@@ -226,15 +229,20 @@ def _subtree(support: int):
 
 
 def _names(groups):
-    """Each word that may be frequent, with its symbol and language, once for a run of texts."""
+    """Each word of pairs that may be frequent, with its symbol and language, once for a run of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lower = np.arange(256, dtype=np.uint8)
         lower[65:91] += 32
         told = np.empty(0, np.uint64)
-        for data, words, symbols, _, languages in _symbols(batches, byte_values(SPACE + STOPS)):
-            found, at = np.unique(symbols, return_index=True)
-            new = groups.value.frequent(mix(found)) & ~np.isin(found, told)
-            found, at, text = found[new], at[new], lower[data].tobytes()
+        for data, words, symbols, joined, languages in _symbols(batches, byte_values(SPACE + STOPS)):
+            _, (pairs, whole), *_ = _beginnings(symbols, joined)
+            pair, used = whole & groups.value.frequent(pairs), np.zeros(len(symbols), bool)
+            used[:-1] |= pair
+            used[1:] |= pair
+            used = np.flatnonzero(used)
+            found, at = np.unique(symbols[used], return_index=True)
+            new = ~np.isin(found, told)
+            found, at, text = found[new], used[at[new]], lower[data].tobytes()
             told = np.concatenate([told, found]) if len(told) < 1_000_000 else found
             yield pa.RecordBatch.from_arrays([
                 pa.array([s.tobytes() for s in found.astype(_SYMBOL)], pa.binary()), pa.array(languages[at].tolist(), pa.string()),
