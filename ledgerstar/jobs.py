@@ -167,6 +167,10 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return sales.top_products_per_category(_lines(spark, folder))
 
 
+def product_sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_sales_by_segment(_lines(spark, folder))
+
+
 def basket_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sales.basket_size_stats(_lines(spark, folder))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .sequence import ordered_scan
+from .spread import join_spread
 from .star import distinct_lines
 
 
@@ -33,7 +34,7 @@ def customer_history_versions(order_lines: DataFrame) -> DataFrame:
     backwards = ordered_scan(starts, [F.col("valid_from").desc(), F.col("row_id").desc()],
                              group_by=["customer_id"], lags=["valid_from"])
     counts = starts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("versions"))
-    out = backwards.join(counts, "customer_id")
+    out = join_spread(backwards, counts, "customer_id", ["row_id"], counted=order_lines)
     return out.select(
         "customer_id", (F.col("versions") - F.col("pos") + 1).cast("bigint").alias("version"),
         "customer_name", "segment", "valid_from",

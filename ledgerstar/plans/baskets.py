@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_ratio
+from ..operators.spread import join_spread
 from ..operators.star import extract_products
 from ..session import ensure_checkpoint_dir
 
@@ -37,7 +38,7 @@ def subcategory_affinity(order_lines: DataFrame) -> DataFrame:
     # known); the distinct sets are few, so they are stored once and the
     # order count, the per-sub-category counts and the pairs all read them.
     ensure_checkpoint_dir(order_lines.sparkSession)
-    baskets = (items.join(subcats, "product_id", "left").groupBy("order_id")
+    baskets = (join_spread(items, subcats, "product_id", ["order_id"], "left", counted=order_lines).groupBy("order_id")
                .agg(F.array_sort(F.collect_set("sub_category")).alias("basket"))
                .groupBy("basket").agg(F.count(F.lit(1)).alias("orders"))
                .checkpoint(eager=True))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_ratio, rounded
 from ..operators.sequence import ordered_scan
+from ..operators.spread import join_spread
 from ..operators.star import distinct_lines, extract_customers, order_totals
 from .reports import customer_revenue
 
@@ -115,6 +116,6 @@ def unit_price_outliers(order_lines: DataFrame, k: float = 1.5) -> DataFrame:
         F.max(F.when(F.col("q") == "q1", value)).alias("q1"),
         F.max(F.when(F.col("q") == "q3", value)).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    flagged = lines.join(quartiles, "product_id").where(
+    flagged = join_spread(lines, quartiles, "product_id", ["row_id"], counted=order_lines).where(
         (F.col("unit_price") < F.col("q1") - k * iqr) | (F.col("unit_price") > F.col("q3") + k * iqr))
     return flagged.select("row_id", "product_id", "unit_price", "q1", "q3")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import order_value_band
 from ..functions.numeric import exact_ratio, rounded
+from ..operators.spread import join_spread
 from ..operators.star import extract_customers, extract_orders, order_totals
 from ..session import ensure_checkpoint_dir
 from .reports import customer_revenue
@@ -102,7 +103,7 @@ def new_vs_returning_revenue(order_lines: DataFrame) -> DataFrame:
     first = orders.groupBy("customer_id").agg(
         F.min(F.struct("order_date", "order_id")).alias("_f")).select(
         "customer_id", F.col("_f.order_id").alias("first_order_id"))
-    flagged = orders.join(first, "customer_id").withColumn(
+    flagged = join_spread(orders, first, "customer_id", ["order_id"], counted=order_lines).withColumn(
         "is_first", F.col("order_id") == F.col("first_order_id"))
     groups = flagged.groupBy(_month().alias("month")).agg(
         F.sum(F.when(F.col("is_first"), F.col("value")).otherwise(0)).alias("new"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import discount_band
 from ..functions.numeric import exact_ratio, rounded
+from ..operators.spread import join_spread
 from ..operators.star import (
     distinct_lines,
     extract_customers,
@@ -236,7 +237,8 @@ def return_rate_by_category(order_lines: DataFrame, order_returns: DataFrame) ->
     every category it has a line of."""
     pairs = order_lines.select("order_id", "product_id").distinct()
     categories = extract_products(order_lines).select("product_id", "category")
-    per_order = pairs.join(categories, "product_id").select("order_id", "category").distinct()
+    per_order = join_spread(pairs, categories, "product_id", ["order_id"], counted=order_lines).select(
+        "order_id", "category").distinct()
     flagged = per_order.join(returned_orders(order_returns), "order_id", "left")
     groups = flagged.groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"),

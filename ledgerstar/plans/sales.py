@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import discount_band
 from ..functions.numeric import exact_ratio, rounded
+from ..operators.spread import join_spread
 from ..operators.star import (
     distinct_lines,
     extract_customers,
@@ -139,6 +140,23 @@ def top_products_per_category(order_lines: DataFrame, n: int = 5) -> DataFrame:
                          F.col("rnk").cast("bigint"))
 
 
+def product_sales_by_segment(order_lines: DataFrame) -> DataFrame:
+    """Lines, units and revenue of every product in each customer segment.
+
+    Lines are added up per customer and product before they meet the customers
+    table. A customer with a large share of all lines is spread over tasks.
+    """
+    lines = lines_with_header(order_lines, ["product_id", "sales", "quantity"], ["customer_id"])
+    bought = lines.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("sales").alias("revenue"))
+    segments = extract_customers(order_lines).select("customer_id", "segment")
+    totals = join_spread(bought, segments, "customer_id", ["product_id"]).groupBy("product_id", "segment").agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    return totals.join(extract_products(order_lines), "product_id").select(
+        "product_id", "product_name", "segment", F.col("lines").cast("bigint"), F.col("units").cast("bigint"),
+        rounded("revenue").alias("revenue"))
+
+
 def basket_size_stats(order_lines: DataFrame) -> DataFrame:
     """Per order month: orders and mean lines, units and value per order."""
     orders = order_totals(order_lines, ["order_date"])

@@ -17,6 +17,15 @@ SELECT c.category, CAST(c.year AS INT) AS year, {r('c.revenue')} AS revenue,
 FROM c LEFT JOIN c p ON c.category = p.category AND c.year = p.year + 1
 """
 
+PRODUCT_SALES_BY_SEGMENT = f"""
+WITH {STAR_CTES}
+SELECT l.product_id, p.product_name, cu.segment, COUNT(*) AS lines, SUM(l.quantity) AS units,
+       {r('SUM(l.sales)')} AS revenue
+FROM lines l JOIN hdr h ON l.order_id = h.order_id JOIN prod p ON l.product_id = p.product_id
+JOIN cust cu ON h.customer_id = cu.customer_id
+GROUP BY ALL
+"""
+
 ROLLING_QUARTER_REVENUE = f"""
 WITH {_ORDERS},
 m AS (SELECT region, year(order_date) * 12 + month(order_date) - 1 AS m, SUM(value) AS revenue
