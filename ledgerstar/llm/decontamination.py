@@ -28,6 +28,10 @@ BLOCK_ITEMS, RUN_WORDS = 16, 3
 #: Words from which an item with one word changed is still the same item.
 EDITABLE_WORDS = 12
 K1, B = 1.2, 0.75
+#: Share of all texts that may hold an item's words in a row by chance; a likelier item shows no leak.
+MOST_CHANCE = 0.01
+#: From so many words on that chance is nil: words that each made up a tenth of all text would meet once in 10^8 words.
+CERTAIN_WORDS = 8
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -180,11 +184,51 @@ class ItemIndex:
                 yield int(item), min(1.0, float(scores[item])), *shares
 
 
-def _indexes(items: DataFrame, least_score: float, least_overlap: float) -> Iterator[ItemIndex]:
+def _count_words(texts: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """How often each of the sorted ``terms`` stands in the texts, then the number of all words and of texts."""
+    def run(batches):
+        counts = np.zeros(len(terms) + 2, np.int64)
+        for batch in batches:
+            counts[-1] += batch.num_rows
+            for _, words, _ in _words(batch["text"]):
+                at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+                counts[:-2] += np.bincount(at[terms[at] == words], minlength=len(terms))
+                counts[-2] += len(words)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["term", "n"])
+
+    found = np.zeros(len(terms) + 2, np.int64)
+    for term, n in texts.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        found[term] = n
+    return found[:-2], int(found[-2]), int(found[-1])
+
+
+def _telling(groups: list[list[Item]], docs: DataFrame) -> list[list[Item]]:
+    """The items whose words stand in a row in so few texts by chance that finding them shows a leak.
+
+    The chance follows from how common each word is in ``docs``. They are read
+    for it only if some item is short enough for the chance to matter.
+    """
+    short = [np.concatenate(parts) for group in groups for _, *parts in group if sum(map(len, parts)) < CERTAIN_WORDS]
+    if not short:
+        return groups
+    terms = np.unique(np.concatenate(short))
+    counts, words, texts = _count_words(docs, terms)
+
+    def tells(item: Item) -> bool:
+        found = np.concatenate(item[1:])
+        if len(found) >= CERTAIN_WORDS or not words:
+            return True
+        expected = words * np.prod(counts[np.searchsorted(terms, found)] / words)
+        return expected <= max(1, MOST_CHANCE * texts) * (1 + 1e-9)
+    return [[item for item in group if tells(item)] for group in groups]
+
+
+def _indexes(docs: DataFrame, items: DataFrame, least_score: float, least_overlap: float) -> Iterator[ItemIndex]:
     known = items.select(F.col("item_id").cast("long"), "question", "answer").where("item_id IS NOT NULL").distinct()
     passes = max(1, -(-known.count() // (ITEMS_PER_PASS // 2)))
     groups = [_items([tuple(r) for r in known.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy(
         "item_id", "question", "answer").collect()]) for k in range(passes)]
+    groups = _telling(groups, docs)
     benchmark = Benchmark([item for group in groups for item in group])
     for group in groups:
         yield ItemIndex(group, benchmark, least_score, least_overlap)
@@ -206,7 +250,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, leas
     is a share of the item's own BM25 score, ``least_overlap`` a share of the
     three-word runs of the question and of the answer, or of the words of a part
     with so few runs that one changed word would decide (a shorter part is one
-    run, found wherever its words stand together). Characters of scripts without
+    run, found wherever its words stand together). An item whose words stand in a
+    row in over 1% of the texts by chance, such as one common word, shows no leak
+    and is left out. Characters of scripts without
     spaces count as words. Null and empty texts hold nothing; items without words
     or without an id are left out; repeated rows are each searched, so they repeat.
     """
@@ -222,7 +268,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6, leas
         return run
 
     texts, found = docs.select(F.col("doc_id").cast("long"), "text"), None
-    for index in _indexes(items, least_score, least_overlap):
+    for index in _indexes(docs, items, least_score, least_overlap):
         part = texts.mapInArrow(searching(index), FOUND)
         found = part if found is None else found.unionByName(part)
     return found
@@ -239,6 +285,6 @@ def without_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.6,
                 yield batch.filter(pa.array(clean))
         return run
 
-    for index in _indexes(items, least_score, least_overlap):
+    for index in _indexes(docs, items, least_score, least_overlap):
         docs = docs.mapInArrow(filtering(index), docs.schema)
     return docs

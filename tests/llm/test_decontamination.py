@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+
 from ledgerstar.llm import decontamination
-from ledgerstar.llm.decontamination import benchmark_items, find_leaks, without_leaks
+from ledgerstar.llm.decontamination import B, K1, benchmark_items, find_leaks, without_leaks
 
 from .rows import ODD_TEXTS, documents, prose
 
@@ -85,3 +92,52 @@ def test_answers_of_one_word_are_found(spark):
                                   "item_id long, question string, answer string")
     docs = documents(spark, ["Who built the old stone bridge? Marguerite.", "Who built the old stone bridge? Nobody."])
     assert [r.doc_id for r in find_leaks(docs, items).collect()] == [0]
+
+
+def test_common_short_items_drop_nothing(spark):
+    texts = [prose(k, 60) for k in range(50)]
+    texts[7] += " Marguerite"
+    items = {1: "river", 2: "stone bridge", 3: "Marguerite"}
+    benchmark = benchmark_items(spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    docs = documents(spark, texts)
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()] == [(7, 3)]
+    assert without_leaks(docs, benchmark).count() == docs.count() - 1
+
+
+def _plain_search(texts, items):
+    """BM25 of every passage against every item, without an index."""
+    split = lambda text: re.findall(r"[a-z]+", text.lower())
+    parts = {k: (split(question), split(answer)) for k, question, answer in items}
+    whole = {k: q + a for k, (q, a) in parts.items()}
+    df = Counter(w for words in whole.values() for w in set(words))
+    mean, longest = sum(map(len, whole.values())) / len(whole), max(map(len, whole.values()))
+    runs = lambda words: {tuple(words[k:k + 3]) for k in range(len(words) - 2)}
+    found = {}
+    for doc, text in enumerate(texts):
+        words = split(text)
+        for start in range(0, len(words), longest):
+            passage = words[start:start + 2 * longest]
+            for k, item in whole.items():
+                weight = {w: math.log1p((len(whole) - df[w] + 0.5) / (df[w] + 0.5)) * tf * (K1 + 1)
+                          / (tf + K1 * (1 - B + B * len(item) / mean)) for w, tf in Counter(item).items()}
+                score = sum(weight[w] for w in set(passage) & set(weight)) / sum(weight.values())
+                shares = [len(runs(part) & runs(passage)) / len(runs(part)) for part in parts[k]]
+                if score >= 0.6 and min(shares) >= 0.6:
+                    found[doc, k] = max(found.get((doc, k), (0, 0, 0)), (score, *shares))
+    return found
+
+
+def test_equals_a_plain_search(spark):
+    pick = random.Random(5)
+    items = [(k, prose(300 + k, 16), prose(400 + k, 12)) for k in range(40)]
+    texts = []
+    for k in range(120):
+        _, question, answer = items[k % 40]
+        cut = lambda part: " ".join(part.split()[pick.randint(0, 5):])
+        texts.append(f"{prose(k, pick.randint(0, 60))} {cut(question)} {cut(answer)} {prose(k + 500, 30)}")
+    expected = _plain_search(texts, items)
+    assert 20 < len(expected) < 120
+    found = {(r.doc_id, r.item_id): (r.score, r.question_overlap, r.answer_overlap) for r in find_leaks(
+        documents(spark, texts), spark.createDataFrame(items, "item_id long, question string, answer string")).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[key] == pytest.approx(expected[key]) for key in expected)
