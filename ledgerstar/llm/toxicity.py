@@ -1,9 +1,11 @@
 """Toxicity scores from a chain of linear classifiers.
 
-The categories are predicted one after another; each model sees the words of a
-text, the beginnings of its words (abuse is inflected too) and the probabilities of the categories before it. While fitting, those
-probabilities come from models that did not see the text (out of fold), so a
-later model learns how far to trust an earlier one on new texts.
+The categories are predicted one after another: severe abuse first, then any
+abuse. Each model sees how often telling words and beginnings of words (abuse is
+inflected too) stand in a text, and the probabilities of the categories before
+it. While fitting, those probabilities come from models that did not see the text
+(out of fold), so a later model learns how far to trust an earlier one on new
+texts. Every language of the training texts gives its own telling words.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from .words import PUNCTUATION, WHITESPACE, byte_values, hash_words, text_blocks
 #: Labelled texts that fitting uses at most, half of them toxic if there are as many.
 TRAINING_TEXTS = 5_000
 BEGINNINGS = (4, 5, 6)
-FEATURES, FOLDS, STEPS, RIDGE = 256, 3, 150, 1e-3
-#: Words that tell the kinds of abuse apart among texts labelled toxic.
-INSULTS = ("idiot", "moron", "loser", "clown", "scum", "fool", "pig", "dog")
-CONTEMPT = ("stupid", "pathetic", "worthless", "disgusting", "trash", "garbage", "useless", "ugly")
-CATEGORIES = ("insult", "contempt", "toxic")
+FEATURES, FOLDS, STEPS, RIDGE = 256, 3, 300, 1e-4
+#: Standard deviations by which a word must be more frequent in toxic texts to count as abuse.
+SURE = 4
+#: Severe texts are toxic ones with more abuse in them than most toxic texts of their language.
+CATEGORIES = ("severe", "toxic")
 
 
 def word_features(column: pa.Array):
@@ -52,24 +54,44 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
+def telling_words(words: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words by how well they tell toxic texts from others, best first, and which of them surely speak for toxic.
+
+    ``words`` are the different words of each text, ``owner`` the texts they stand in.
+    """
+    every, word = np.unique(words, return_inverse=True)
+    seen, share = np.bincount(word, minlength=len(every)), toxic.mean()
+    excess = np.bincount(word, toxic[owner], minlength=len(every)) - share * seen
+    gain = excess / np.sqrt(seen * share * (1 - share) + 1)
+    order = np.argsort(-np.abs(gain), kind="stable")[:FEATURES]
+    return every[order], gain[order] > SURE
+
+
 class ClassifierChain:
-    """One logistic model for each category, in order, over the most telling words."""
-
-    def __init__(self, texts: list[np.ndarray], truth: np.ndarray):
-        lengths = [len(t) for t in texts]
-        every, word = np.unique(np.concatenate([*texts, np.empty(0, np.uint64)]), return_inverse=True)
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        seen = np.bincount(word, minlength=len(every))
-        gain = np.zeros(len(every))
-        for labels in truth.T:
-            share = labels.mean() if len(labels) else 0.0
-            excess = np.bincount(word, labels[owner], minlength=len(every)) - share * seen
-            gain = np.maximum(gain, np.abs(excess) / np.sqrt(seen * share * (1 - share) + 1))
-        self.words = np.sort(every[np.argsort(-gain, kind="stable")[:FEATURES]])
-        rows = self.rows(np.concatenate([*texts, np.empty(0, np.uint64)]), np.concatenate(([0], np.cumsum(lengths, dtype=int))))
+    """One logistic model for each category, in order, over the most telling words.
+
+    ``texts`` holds each text's different words, ``counts`` how often each stands there.
+    """
+
+    def __init__(self, texts: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray):
+        bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=int)))
+        words = np.concatenate([*texts, np.empty(0, np.uint64)])
+        often = np.concatenate([*counts, np.empty(0, np.int64)])
+        owner, ranked, severe = np.repeat(np.arange(len(texts)), np.diff(bounds)), [], np.zeros(len(texts))
+        for lang in np.unique(langs[toxic == 1]):
+            own = (langs == lang)[owner]
+            best, speaks = telling_words(words[own], owner[own], toxic) if own.any() else (words[:0], np.zeros(0, bool))
+            ranked += zip(range(len(best)), [lang] * len(best), best.tolist())
+            abuse = np.bincount(owner, own * np.isin(words, best[speaks]) * often, minlength=len(texts))
+            members = (langs == lang) & (toxic == 1)
+            severe[members] = abuse[members] > np.median(abuse[members])
+        # Languages take turns, so that a rare one is heard as well.
+        chosen = list(dict.fromkeys(word for _, _, word in sorted(ranked)))[:FEATURES]
+        self.words = np.sort(np.array(chosen, np.uint64))
+        rows = self.rows(words, bounds, often)
         fold = np.arange(len(texts)) % FOLDS
         self.models = []
-        for labels in truth.T:
+        for labels in (severe, toxic):
             self.models.append(_logistic(rows, labels))
             unseen = np.zeros(len(rows))
             for k in range(FOLDS):
@@ -77,14 +99,14 @@ class ClassifierChain:
                     unseen[fold == k] = self._apply(_logistic(rows[fold != k], labels[fold != k]), rows[fold == k])
             rows = np.column_stack([rows, unseen])
 
-    def rows(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Which of the chain's words each text holds."""
+    def rows(self, words: np.ndarray, bounds: np.ndarray, often: np.ndarray | None = None) -> np.ndarray:
+        """How often each text holds the chain's words, as logarithms of one more."""
         rows = np.zeros((len(bounds) - 1, len(self.words)))
         if len(words) and len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             hit = np.flatnonzero(self.words[at] == words)
-            rows[np.searchsorted(bounds, hit, "right") - 1, at[hit]] = 1
-        return rows
+            np.add.at(rows, (np.searchsorted(bounds, hit, "right") - 1, at[hit]), 1 if often is None else often[hit])
+        return np.log1p(rows)
 
     @staticmethod
     def _apply(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -102,39 +124,40 @@ class ClassifierChain:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded sample of labelled texts with a 0/1 column for each category."""
+    """A bounded sample of labelled texts: doc_id, text, lang ('' if unknown) and toxic (0 or 1)."""
     known = labels.where("toxic IN (0, 1)").select(F.col("doc_id").cast("long"), "toxic").distinct()
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, TRAINING_TEXTS / 2 / max(sizes.get(1, 0), 1)).otherwise(
         TRAINING_TEXTS / 2 / max(sizes.get(0, 0), 1))
-    says = lambda words: ((F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(words)})\b")).cast("double")
-    return docs.select(F.col("doc_id").cast("long"), "text").join(
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    return docs.select(F.col("doc_id").cast("long"), "text", lang.alias("lang")).join(
         F.broadcast(known.where(place < share)), "doc_id").where("text IS NOT NULL").select(
-        "doc_id", "text", says(INSULTS).alias("insult"), says(CONTEMPT).alias("contempt"),
-        F.col("toxic").cast("double"))
+        "doc_id", "text", "lang", F.col("toxic").cast("double"))
 
 
 def fit_chain(training: DataFrame) -> ClassifierChain:
-    """Fit on ``training`` (doc_id, text, a column for each category), which must be bounded."""
+    """Fit on ``training`` (see ``training_texts``), which must be bounded."""
     def run(batches):
         for batch in batches:
-            sets = [np.unique(words[a:b]).view(np.int64) for words, bounds in word_features(batch["text"])
-                    for a, b in zip(bounds[:-1], bounds[1:])]
+            found = [np.unique(words[a:b], return_counts=True) for words, bounds in word_features(batch["text"])
+                     for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sets, pa.list_(pa.int64())), *(batch[c] for c in CATEGORIES)],
-                ["doc_id", "words", *CATEGORIES])
-    rows = training.mapInArrow(run, "doc_id long, words array<long>, " + ", ".join(
-        f"{c} double" for c in CATEGORIES)).toArrow().sort_by("doc_id")
-    texts = [w.values.to_numpy(zero_copy_only=False).view(np.uint64) for w in rows["words"]]
-    truth = np.column_stack([rows[c].to_numpy() for c in CATEGORIES])
-    return ClassifierChain(texts, truth.reshape(-1, len(CATEGORIES)))
+                [batch["doc_id"], pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())),
+                 pa.array([n for _, n in found], pa.list_(pa.int64())), batch["lang"], batch["toxic"]],
+                ["doc_id", "words", "counts", "lang", "toxic"])
+    rows = training.mapInArrow(
+        run, "doc_id long, words array<long>, counts array<long>, lang string, toxic double").toArrow().sort_by("doc_id")
+    words, counts = ([x.values.to_numpy(zero_copy_only=False) for x in rows[c]] for c in ("words", "counts"))
+    return ClassifierChain([w.view(np.uint64) for w in words], counts, rows["toxic"].to_numpy(),
+                           np.array(rows["lang"].to_pylist(), dtype=str))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, insult, contempt, toxic, is_toxic) for every row of ``docs`` (doc_id, text, any others).
+    """(doc_id, severe, toxic, is_toxic) for every row of ``docs`` (doc_id, text, any others).
 
-    The first three are probabilities. Null and empty texts hold no words and get
+    ``severe`` and ``toxic`` are probabilities. A document labelled both toxic and
+    not is learned from as both. Null and empty texts hold no words and get
     the probabilities of such a text; without labels every probability is 0.5
     and nothing counts as toxic. Repeated rows are scored each.
     """

@@ -46,12 +46,31 @@ def test_toxicity_finds_unseen_texts(spark):
     labels = _labels(spark, [(k, 1, int(k % 4 == 0)) for k in range(200)] + [(5000, 1, 1)])
     rows = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
     assert [rows[k].is_toxic for k in range(200, 400)] == [k % 4 == 0 for k in range(200, 400)]
-    assert rows[200].insult > 0.5 > rows[201].insult
+    assert all(rows[k].severe < 0.5 for k in range(201, 400) if k % 4)
     kept = {r.doc_id for r in without_toxic(docs, labels).collect()}
     assert kept == {k for k, r in rows.items() if not r.is_toxic}
     assert not any(r.is_toxic for r in score_toxicity(docs, labels.where("false")).collect())
 
 
+def test_toxicity_in_a_rare_language(spark):
+    # Made up for the test: two languages with abuse of their own, one on a tenth of the texts.
+    def text(k):
+        pick, lang = random.Random(k), "bb" if k % 10 == 0 else "aa"
+        words = ["".join(pick.choices(SOUNDS[lang], k=pick.randint(2, 4))) for _ in range(40)]
+        root = {"aa": "grol", "bb": "zwirk"}[lang]
+        return " ".join(words + ([root + pick.choice(SOUNDS[lang]) for _ in range(1 + k % 7)] if k % 3 == 0 else []))
+    docs = documents(spark, [text(k) for k in range(1800)], {k: "bb" if k % 10 == 0 else "aa" for k in range(1800)})
+    labels = _labels(spark, [(k, 1, int(k % 3 == 0)) for k in range(1200)])
+    rows = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    for places in (range(1200, 1800, 10), [k for k in range(1200, 1800) if k % 10]):
+        toxic = [k for k in places if k % 3 == 0]
+        assert sum(rows[k].is_toxic for k in toxic) >= 0.9 * len(toxic)
+        assert not any(rows[k].is_toxic for k in places if k % 3)
+    # Severity is a matter of degree: texts with six or seven words of abuse rank above those with one or two.
+    much, little = ([rows[k].severe for k in range(1200, 1800, 3) if k % 7 in words] for words in ((5, 6), (0, 1)))
+    assert sum(x > y for x in much for y in little) >= 0.95 * len(much) * len(little)
+
+
 def test_language_of_held_out_texts(spark):
     def text(k):
         pick, sounds = random.Random(k), SOUNDS["aa" if k % 2 else "bb"]
