@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import delivery, history, load, merge, quality, star, storage
-from .plans import (approx, baskets, catalog, concentration, customers, identity, models, pricing,
+from .operators import compare, delivery, history, load, merge, quality, star, storage
+from .plans import (approx, baskets, catalog, concentration, customers, identity, misspellings, models, pricing,
                     reports, restatement, sales, tallies)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
@@ -137,6 +137,10 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return identity.customer_identity_resolution(_lines(spark, folder))
 
 
+def misspelt_customer_names(spark: SparkSession, folder: str) -> DataFrame:
+    return misspellings.misspelt_customer_names(_lines(spark, folder))
+
+
 def product_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return identity.product_identity_resolution(_lines(spark, folder))
 
@@ -460,6 +464,13 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return star.joined_lines(merge.merge_delivery(_lines(spark, folder), _raw(spark, folder), root))
 
 
+def load_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later delivery into a store that holds the extract's load, and list what the merge changed."""
+    root = fresh_store_path(spark, "compared_loads")
+    merge.merge_delivery(_lines(spark, folder), _raw(spark, folder), root)
+    return compare.load_differences(spark, *storage.committed_versions(spark, root))
+
+
 def reports_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later delivery into the store, bring all eight reports up to date and publish them."""
     root = source_store_path(spark, "star", folder)

@@ -55,6 +55,16 @@ def discard_version(spark: SparkSession, version_path: str) -> None:
         fs.delete(path, True)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """All committed version folders below ``root``, oldest first; a later load leaves them readable."""
+    fs, path, jvm = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    return [f"{root.rstrip('/')}/{name}" for name in names if name.startswith(VERSION_PREFIX)
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}", COMMIT_MARKER))]
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version folder below ``root``, or None."""
     fs, path, jvm = _fs(spark, root)
@@ -80,8 +90,11 @@ def publish_version(spark: SparkSession, version_path: str, folders: dict[str, s
 def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Where the tables of the current version lie, and its source; empty if nothing is committed."""
     version = latest_version(spark, root)
-    if version is None:
-        return {}
+    return {} if version is None else version_folders(spark, version)
+
+
+def version_folders(spark: SparkSession, version: str) -> dict[str, str]:
+    """Where the tables of a committed version lie, and its source."""
     fs, path, jvm = _fs(spark, f"{version}/{FOLDERS}")
     if fs.exists(path):
         return dict(spark.read.parquet(f"{version}/{FOLDERS}").collect())
