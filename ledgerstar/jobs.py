@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import compare, delivery, history, load, merge, quality, star, storage
-from .plans import (approx, baskets, catalog, concentration, customers, identity, misspellings, models, pricing,
+from .plans import (approx, baskets, catalog, concentration, customers, growth, identity, misspellings, models, pricing,
                     reports, restatement, sales, tallies)
 from .plans.reconciliation import report_reconciliation as _reconcile
 from .schema import LINE_COLUMNS, ORDER_LINES, ORDER_RETURNS
@@ -155,6 +155,10 @@ def yearly_category_growth(spark: SparkSession, folder: str) -> DataFrame:
     return sales.yearly_category_growth(_lines(spark, folder))
 
 
+def growth_price_volume_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.growth_price_volume_mix(_lines(spark, folder))
+
+
 def rolling_quarter_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales.rolling_quarter_revenue(_lines(spark, folder))
 
