@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.bands import discount_band
+from ..operators.matching import with_keys
 from ..operators.star import Star
 from . import reports
 
@@ -106,8 +107,8 @@ def keep_tallies(folders: dict[str, str], before: Star, after: Star, orders: Dat
     stored = all(name in folders for name in TALLIES)
     if stored and orders.isEmpty():
         return {}
-    part = lambda star: replace(star, orders=star.orders.join(orders, "order_id", "left_semi"),
-                                order_items=star.order_items.join(orders, "order_id", "left_semi"))
+    part = lambda star: replace(star, orders=with_keys(star.orders, orders, "order_id"),
+                                order_items=with_keys(star.order_items, orders, "order_id"))
     tallies = (apply_changes({name: spark.read.parquet(folders[name]) for name in TALLIES}, part(before), part(after))
                if stored else count_star(after))
     for name, table in tallies.items():
