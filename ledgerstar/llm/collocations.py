@@ -9,8 +9,11 @@ occurrences of a phrase are the sum of the leaves below it.
 A first pass over the texts counts how many suffixes begin with each shelf of words,
 to form the groups, and how often phrases occur, in a table of fixed size. Phrases that
 share a place in that table only raise its count, so a low count proves that a phrase
-is rare, and suffixes end before they are rare. That drops no frequent phrase. When a corpus fills the table, less is cut off and results stay the
-same.
+is rare, and suffixes end before they are rare. That drops no frequent phrase. When a
+corpus fills the table, less is cut off and results stay the same.
+
+Phrases are ranked before they are spelt out, so a last pass over the texts looks up
+only the words of phrases that may be among the best.
 
 A symbol is a 64-bit hash of a language and a word; phrases are the bytes of their
 symbols, eight for each word.
@@ -25,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -39,6 +42,8 @@ STOPS = b".,;:!?\x0a\x0b\x0c\x0d"
 #: Places for counts of phrases, dealt into parts of equal size.
 PLACE_BITS, PARTS = 26, 1024
 SHELF_BITS = 14
+#: Places for the words to be spelt out.
+WORD_BITS = 24
 #: Suffixes in the memory of one task.
 GROUP_SUFFIXES = 2_000_000
 _SYMBOL = np.dtype("<u8")
@@ -50,7 +55,7 @@ def _language(name: str | None) -> int:
 
 
 def _symbols(batches: Iterator[pa.RecordBatch], values: np.ndarray):
-    """Blocks of texts as (words, symbols, whether the next word continues the phrase, language of each text)."""
+    """Blocks of texts as (bytes, words, symbols, whether the next word continues the phrase, language's name and number)."""
     stops = np.zeros(256, bool)
     stops[list(STOPS)] = True
     for batch in batches:
@@ -68,7 +73,7 @@ def _symbols(batches: Iterator[pa.RecordBatch], values: np.ndarray):
             joined[:-1] = (texts[1:] == texts[:-1]) & (passed[words.first[1:]] == passed[words.first[:-1]])
             # Zero marks the end of a suffix.
             symbols[symbols == 0] = 1
-            yield data, words, symbols, joined, languages[row + texts]
+            yield data, words, symbols, joined, languages[row + texts], seeds[row + texts]
 
 
 def _beginnings(symbols: np.ndarray, joined: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -92,7 +97,7 @@ def _add(counts: np.ndarray, places: np.ndarray) -> None:
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, shelves, totals = np.zeros(1 << PLACE_BITS, np.uint8), np.zeros(1 << SHELF_BITS, np.int64), {}
-    for _, _, symbols, joined, languages in _symbols(batches, byte_values(SPACE + STOPS)):
+    for _, _, symbols, joined, languages, _ in _symbols(batches, byte_values(SPACE + STOPS)):
         for hashes, whole in _beginnings(symbols, joined):
             _add(counts, _place(hashes[whole]))
         shelves += np.bincount(symbols >> np.uint64(64 - SHELF_BITS), minlength=len(shelves))
@@ -184,9 +189,10 @@ def _leaves(groups, most: int = 800_000):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for _, _, symbols, joined, _ in _symbols(batches, byte_values(SPACE + STOPS)):
-            leaves, open_ = np.zeros((DEPTH + 1, len(symbols)), np.uint64), np.ones(len(symbols), bool)
-            leaves[DEPTH] = 1
+        for _, _, symbols, joined, _, numbers in _symbols(batches, byte_values(SPACE + STOPS)):
+            # Below the symbols: how often the suffix occurs, and its language.
+            leaves, open_ = np.zeros((DEPTH + 2, len(symbols)), np.uint64), np.ones(len(symbols), bool)
+            leaves[DEPTH], leaves[DEPTH + 1] = 1, numbers
             for k, (hashes, whole) in enumerate(_beginnings(symbols, joined)):
                 open_ = open_[:len(whole)] & whole & groups.value.frequent(hashes)
                 leaves[k, :len(whole)] = np.where(open_, symbols[k:], 0)
@@ -209,10 +215,10 @@ def _subtree(support: int):
     def build(table: pa.Table) -> pa.Table:
         whole = table["whole"][0].as_py()
         unpack = zstandard.ZstdDecompressor()
-        leaves = np.concatenate([np.frombuffer(unpack.decompress(x), np.uint64).reshape(DEPTH + 1, -1).T
+        leaves = np.concatenate([np.frombuffer(unpack.decompress(x), np.uint64).reshape(DEPTH + 2, -1).T
                                  for x in table["leaves"].to_pylist()])
         leaves = leaves[np.lexsort(leaves[:, DEPTH - 1::-1].T)]
-        new, phrases, counts = np.zeros(len(leaves), bool), [], []
+        new, phrases, languages, counts = np.zeros(len(leaves), bool), [], [], []
         new[0] = True
         for k in range(DEPTH):
             new[1:] |= leaves[1:, k] != leaves[:-1, k]
@@ -223,23 +229,31 @@ def _subtree(support: int):
             found = np.ascontiguousarray(leaves[starts[kept], :k + 1].astype(_SYMBOL))
             phrases.append(pa.FixedSizeBinaryArray.from_buffers(
                 pa.binary(8 * (k + 1)), len(found), [None, pa.py_buffer(found)]).cast(pa.binary()))
+            languages.append(leaves[starts[kept], DEPTH + 1].astype(np.int64))
             counts.append(times[kept].astype(np.int64))
-        return pa.table({"phrase": pa.chunked_array(phrases), "f": np.concatenate(counts)})
+        return pa.table({"phrase": pa.chunked_array(phrases), "language": np.concatenate(languages), "f": np.concatenate(counts)})
     return build
 
 
-def _names(groups):
-    """Each word of pairs that may be frequent, with its symbol and language, once for a run of texts."""
+def _marks(symbols: DataFrame) -> np.ndarray:
+    """A bitmap of 2 MB, whatever the number of symbols: a symbol whose bit isn't set is surely not among them."""
+    place = F.conv(F.hex(F.substring("symbol", 1, WORD_BITS // 8)), 16, 10).cast("long")
+    found = symbols.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")).collect()
+    marks = np.zeros((1 << WORD_BITS) // 64, np.int64)
+    marks[[r["at"] for r in found]] = [r["bits"] for r in found]
+    return marks.view(np.uint64)
+
+
+def _names(marks):
+    """Each marked word with its symbol and language, once for a run of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lower = np.arange(256, dtype=np.uint8)
         lower[65:91] += 32
         told = np.empty(0, np.uint64)
-        for data, words, symbols, joined, languages in _symbols(batches, byte_values(SPACE + STOPS)):
-            _, (pairs, whole), *_ = _beginnings(symbols, joined)
-            pair, used = whole & groups.value.frequent(pairs), np.zeros(len(symbols), bool)
-            used[:-1] |= pair
-            used[1:] |= pair
-            used = np.flatnonzero(used)
+        for data, words, symbols, _, languages, _ in _symbols(batches, byte_values(SPACE + STOPS)):
+            place = symbols.astype(_SYMBOL).view(">u8").astype(np.uint64) >> np.uint64(64 - WORD_BITS)
+            used = np.flatnonzero(marks.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
             found, at = np.unique(symbols[used], return_index=True)
             new = ~np.isin(found, told)
             found, at, text = found[new], used[at[new]], lower[data].tobytes()
@@ -251,11 +265,18 @@ def _names(groups):
     return run
 
 
-def count_phrases(docs: DataFrame, support: int = 30) -> tuple[DataFrame, DataFrame, DataFrame]:
+def spell_out(docs: DataFrame, symbols: DataFrame) -> DataFrame:
+    """(symbol, lang, word) of the words of ``docs`` with these symbols, and of a few others."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(symbols))
+    return docs.select("text", "lang").mapInArrow(
+        _names(marks), "symbol binary, lang string, word string").dropDuplicates(["symbol"])
+
+
+def count_phrases(docs: DataFrame, support: int = 30) -> tuple[DataFrame, DataFrame]:
     """Occurrences of all phrases of up to four words that occur ``support`` times or more.
 
-    Returns tables of phrases (phrase, f), of words (symbol, lang, word) and of the
-    number of words in each language (lang, n).
+    Returns tables of phrases (phrase, language, f), where language is a number, and of
+    the number of words in each language (lang, n).
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -267,9 +288,18 @@ def count_phrases(docs: DataFrame, support: int = 30) -> tuple[DataFrame, DataFr
         _merge_survey(support), "part int, counts binary").collect()
     groups = spark.sparkContext.broadcast(Groups([(r["part"], bytes(r["counts"])) for r in merged], partitions))
     phrases = texts.mapInArrow(_leaves(groups), "group long, whole boolean, leaves binary").groupBy("group").applyInArrow(
-        _subtree(support), "phrase binary, f long").groupBy("phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= support)
-    words = texts.mapInArrow(_names(groups), "symbol binary, lang string, word string").dropDuplicates(["symbol"])
-    return phrases.checkpoint(), words, totals
+        _subtree(support), "phrase binary, language long, f long").groupBy("phrase").agg(
+        F.first("language").alias("language"), F.sum("f").alias("f")).where(F.col("f") >= support)
+    return phrases.checkpoint(), totals
+
+
+def _ranked(rows: DataFrame, group: str, *order: Column) -> DataFrame:
+    """Add ``rank``, from 1, of each row in its group."""
+    placed = numbered(rows, "place", F.asc(group), *order)
+    starts = placed.groupBy(F.col(group).alias("of")).agg(F.min("place").alias("start"))
+    # A row for each group, so no group's rows need to meet in one task.
+    return placed.join(F.broadcast(starts), F.col(group) == F.col("of")).withColumn(
+        "rank", F.col("place") - F.col("start") + 1).drop("place", "of", "start")
 
 
 def find_collocations(docs: DataFrame, support: int = 30, top: int = 2000) -> DataFrame:
@@ -285,7 +315,7 @@ def find_collocations(docs: DataFrame, support: int = 30, top: int = 2000) -> Da
     a null language is ``und``. Repeated rows count each time. Ties go to the more
     frequent phrase, then to the first in byte order.
     """
-    phrases, words, totals = count_phrases(docs, support)
+    phrases, totals = count_phrases(docs, support)
     size = F.expr("octet_length(phrase) div 8")
     candidates = phrases.where(size > 1)
     part = lambda start, length: F.substring("phrase", 8 * start + 1, 8 * length)
@@ -294,21 +324,23 @@ def find_collocations(docs: DataFrame, support: int = 30, top: int = 2000) -> Da
     weakest = (cuts.withColumn("first", part(F.lit(0), F.col("k"))).withColumn("rest", part(F.col("k"), F.lit(DEPTH)))
                .join(first, "first").join(rest, "rest")
                .withColumn("score", F.expr("CAST(2000000 AS DECIMAL(20)) * f div (l + r)"))
-               .groupBy("phrase").agg(F.first("f").alias("a"), F.min(F.struct("score", "k", "l", "r")).alias("cut")))
+               .groupBy("phrase").agg(F.first("language").alias("language"), F.first("f").alias("a"),
+                                          F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     within = candidates.where(size > 2).select(
         "f", F.explode(F.expr(f"""filter(flatten(transform(sequence(1, {DEPTH - 1}), s -> transform(sequence(2, {DEPTH - 1}),
              n -> CASE WHEN s - 1 + n <= octet_length(phrase) div 8 AND n < octet_length(phrase) div 8
                        THEN substring(phrase, 8 * s - 7, 8 * n) END))), x -> x IS NOT NULL)""")).alias("phrase"))
     longer = within.groupBy("phrase").agg(F.max("f").alias("longer"))
     kept = weakest.join(longer, "phrase", "left").where("longer IS NULL OR 100 * longer < 80 * a")
-    named = (kept.select("*", F.posexplode(F.transform(F.sequence(F.lit(0), (size - 1).cast("int")), lambda k: part(k, F.lit(1))))
-                         .alias("at", "symbol"))
-             .join(words, "symbol").groupBy("phrase").agg(
-                 F.first("lang").alias("lang"), F.first("a").alias("a"), F.first("cut").alias("cut"),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("text")))
-    placed = numbered(named.select("lang", F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "cut.score"), "place",
-                      F.asc("lang"), F.desc("score"), F.desc("a"), F.asc("phrase"))
-    starts = placed.groupBy(F.col("lang").alias("of")).agg(F.min("place").alias("start"))
-    return (placed.join(starts, F.col("lang") == F.col("of")).withColumn("rank", F.col("place") - F.col("start") + 1)
+    # Rows that tie with the last one stay until their words are known.
+    ranked = _ranked(kept.select("phrase", "language", "a", "cut.l", "cut.r", "cut.score"), "language", F.desc("score"), F.desc("a"))
+    last = ranked.where(F.col("rank") == top).select("language", F.struct("score", "a").alias("last"))
+    best = ranked.drop("rank").join(F.broadcast(last), "language", "left").where("last IS NULL OR struct(score, a) >= last").drop("last").checkpoint()
+    symbols = best.select("*", F.posexplode(F.transform(F.sequence(F.lit(0), (size - 1).cast("int")), lambda k: part(k, F.lit(1))))
+                          .alias("at", "symbol"))
+    named = symbols.join(spell_out(docs, symbols.select("symbol")), "symbol").groupBy("phrase").agg(
+        *[F.first(c).alias(c) for c in ("lang", "a", "l", "r", "score")],
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("text"))
+    return (_ranked(named.withColumn("phrase", F.col("text")).drop("text"), "lang", F.desc("score"), F.desc("a"), F.asc("phrase"))
             .where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", F.col("score").cast("long").alias("score")))

@@ -59,3 +59,18 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, group, top):
 def test_a_table_without_words(spark):
     for rows in ([], [(None, "en"), ("", None)]):
         assert find_collocations(spark.createDataFrame(rows, "text string, lang string")).collect() == []
+
+
+def test_only_words_of_the_best_phrases_are_spelt_out(spark, monkeypatch):
+    # However many frequent phrases there are, the last pass looks up the words of the best.
+    looked_up, spell_out = [], collocations.spell_out
+
+    def spy(docs, symbols):
+        looked_up.append(spell_out(docs, symbols))
+        return looked_up[-1]
+
+    monkeypatch.setattr(collocations, "spell_out", spy)
+    rows = [(" . ".join(f"a{k} b{k}" for k in range(300)), "en")] * 3 + [("best pair . " * 5, "en"), ("autre mot . " * 5, "fr")]
+    got = find_collocations(spark.createDataFrame(rows, "text string, lang string"), support=3, top=1).collect()
+    assert [(r["lang"], r["phrase"]) for r in sorted(got)] == [("en", "best pair"), ("fr", "autre mot")]
+    assert {r["word"] for r in looked_up[0].collect()} == {"best", "pair", "autre", "mot"}
