@@ -40,16 +40,17 @@ def _added(rows: DataFrame, keys: tuple[str, ...], sums: list[Column]) -> DataFr
 def count_star(star: Star) -> dict[str, DataFrame]:
     """All tallies of a star, or of a part of it that holds whole orders."""
     headers = star.orders.select("order_id", "customer_id", "region", F.date_format("order_date", "yyyy-MM").alias("month"))
-    # Added up by order and product first, so that orders are joined to fewer rows.
     lines = [F.count(F.lit(1)).alias("lines")]
     for c in SUMS:
         lines += [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c), F.count(c).alias(f"{c}_n")]
     again = [F.sum(c).cast(MONEY if c in SUMS else "long").alias(c)
              for c in ("lines", *SUMS, *(f"{c}_n" for c in SUMS))]
-    by_order = _added(star.order_items, ("order_id", "product_id"), lines).join(headers, "order_id")
+    # Added up by order first, so that headers are joined to fewer rows. An order hardly ever
+    # names a product twice, so for products that would add up nothing.
+    sold = star.order_items.select("order_id", "product_id", *SUMS).join(headers.select("order_id", "region"), "order_id")
     orders = _added(star.order_items, ("order_id",), lines).join(headers, "order_id")
     found = {
-        "product_tally": _added(by_order, TALLIES["product_tally"], again),
+        "product_tally": _added(sold, TALLIES["product_tally"], lines),
         "month_tally": _added(orders, TALLIES["month_tally"], again),
         "discount_tally": _added(star.order_items, TALLIES["discount_tally"], lines),
         "customer_tally": _added(orders, TALLIES["customer_tally"], [*again, F.count(F.lit(1)).alias("orders")]),
